@@ -77,6 +77,10 @@ def lookup_join(
         return _null_safe_join(fact, lookup, key, broadcast_rows)
     if fits(lookup, broadcast_rows):
         return fact.join(F.broadcast(lookup), key, "inner")
+    if fact.isStreaming or (skew_source is not None and skew_source.isStreaming):
+        # A stream's key distribution is unknown up front; adaptive execution
+        # still splits skewed partitions of each micro-batch.
+        return fact.join(lookup, key, "inner")
     if not isinstance(key, str):
         # Composite keys: the lookups joined this way are aggregates bounded by
         # the key domain; adaptive execution splits any skewed partition.

@@ -170,6 +170,10 @@ FROM circuits_laps GROUP BY driver, season""",
     _MART,
 )
 
+BEST_LAP_BY_CIRCUIT_SQL = with_marts(
+    "SELECT circuit, min(time_ms) AS best_ms, count(*) AS laps FROM circuits_laps GROUP BY circuit", _MART
+)
+
 LAPS_LED_BY_DRIVER_SQL = """
 SELECT raceId, driverId, count(DISTINCT lap) AS laps_led
 FROM lap_times WHERE position = 1 GROUP BY raceId, driverId
