@@ -172,3 +172,23 @@ def laps_led_by_driver(spark: SparkSession, folder: str) -> DataFrame:
 
 def lap_time_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_time_consistency(raw_tables(spark, folder).lap_times)
+
+
+def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
+    from racemart.operators.graph import teammate_components as components
+
+    return components(gp_results(spark, folder))
+
+
+def driver_rating_elo(spark: SparkSession, folder: str) -> DataFrame:
+    from racemart.operators.rating import driver_rating_elo as ratings
+
+    raw = raw_tables(spark, folder)
+    return ratings(raw.results, raw.races, raw.drivers)
+
+
+def points_finish_model(spark: SparkSession, folder: str) -> DataFrame:
+    from racemart.plans.model import points_finish_model as model
+
+    raw = raw_tables(spark, folder)
+    return model(raw.results, raw.races, raw.constructors)
