@@ -62,6 +62,7 @@ def lookup_join(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     skew_source: DataFrame | None = None,
     null_safe: bool = False,
+    small: bool | None = None,
 ) -> DataFrame:
     """Inner join of ``fact`` and ``lookup`` on ``key``, a column (or list of
     columns) present in both.
@@ -71,11 +72,12 @@ def lookup_join(
     joined intermediate keeps the measuring pass to a single-column scan.
 
     With ``null_safe`` a NULL key matches a NULL lookup key (``<=>``), as when
-    a per-group total is joined back to the rows of a NULL group.
+    a per-group total is joined back to the rows of a NULL group.  ``small``
+    passes a size check the caller already made (e.g. ``RawTables.within``).
     """
     if null_safe:
         return _null_safe_join(fact, lookup, key, broadcast_rows)
-    if fits(lookup, broadcast_rows):
+    if small if small is not None else fits(lookup, broadcast_rows):
         return fact.join(F.broadcast(lookup), key, "inner")
     if fact.isStreaming or (skew_source is not None and skew_source.isStreaming):
         # A stream's key distribution is unknown up front; adaptive execution

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racemart.operators.filters import filter_classified, filter_timed_laps
-from racemart.operators.joins import lookup_join
+from racemart.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
 from racemart.schemas import CIRCUITS_LAPS, GP_RESULTS, conform
 from racemart.sources.raw import RawTables
 
@@ -102,27 +102,31 @@ def join_laps_circuits(with_races: DataFrame, circuits: DataFrame) -> DataFrame:
 def gp_results(raw: RawTables) -> DataFrame:
     """Results mart: one row per classified result, nine columns in fixed order."""
     results = raw.results
+    small = raw.within(["statuses", "constructors", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
     facts = filter_classified(results).select("raceId", "driverId", "constructorId", "statusId", "position", "points")
-    facts = lookup_join(facts, status_lookup(raw.statuses), "statusId")
-    facts = lookup_join(facts, constructor_lookup(raw.constructors), "constructorId")
-    facts = lookup_join(facts, race_lookup(raw.races), "raceId")
-    facts = lookup_join(facts, driver_lookup(raw.drivers), "driverId", skew_source=results)
+    facts = lookup_join(facts, status_lookup(raw.statuses), "statusId", small=small["statuses"])
+    facts = lookup_join(facts, constructor_lookup(raw.constructors), "constructorId", small=small["constructors"])
+    facts = lookup_join(facts, race_lookup(raw.races), "raceId", small=small["races"])
+    facts = lookup_join(facts, driver_lookup(raw.drivers), "driverId", skew_source=results, small=small["drivers"])
     return conform(facts.withColumnRenamed("position", "pos_num"), GP_RESULTS)
 
 
-def race_circuit_lookup(races: DataFrame, circuits: DataFrame) -> DataFrame:
+def race_circuit_lookup(raw: RawTables) -> DataFrame:
     """raceId with its season and circuit handle; races of unknown circuits drop out."""
-    races_ = races.select("raceId", F.col("year").alias("season"), "circuitId")
-    return lookup_join(races_, circuit_lookup(circuits), "circuitId").select("raceId", "season", "circuit")
+    races_ = raw.races.select("raceId", F.col("year").alias("season"), "circuitId")
+    small = raw.within(["circuits"], DEFAULT_BROADCAST_ROWS)["circuits"]
+    return lookup_join(races_, circuit_lookup(raw.circuits), "circuitId", small=small).select("raceId", "season", "circuit")
 
 
 def circuits_laps(raw: RawTables) -> DataFrame:
     """Lap mart: one row per timed lap, five columns in fixed order."""
     laps = raw.lap_times
+    small = raw.within(["circuits", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
     facts = filter_timed_laps(laps).select("raceId", "driverId", "time", "milliseconds")
-    facts = lookup_join(facts, race_circuit_lookup(raw.races, raw.circuits), "raceId")
+    # One row per race and matching circuit: sized like races, as circuit keys are unique.
+    facts = lookup_join(facts, race_circuit_lookup(raw), "raceId", small=small["races"])
     drivers_ = raw.drivers.select("driverId", F.col("driverRef").alias("driver"))
-    facts = lookup_join(facts, drivers_, "driverId", skew_source=laps)
+    facts = lookup_join(facts, drivers_, "driverId", skew_source=laps, small=small["drivers"])
     facts = facts.withColumnRenamed("time", "time_str").withColumnRenamed("milliseconds", "time_ms")
     return conform(facts, CIRCUITS_LAPS)
 

@@ -17,7 +17,8 @@ table as it was, and rerunning the job completes an interrupted swap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +156,19 @@ def write_bucketed(
     swap_in(spark, table, write)
 
 
+def run_concurrently(steps: Iterable[Callable[[], None]]) -> None:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure.
+
+    Small writes leave most task slots idle, so submitting them together lets
+    the scheduler fill the cluster.  Every step still completes or fails on
+    its own, and each replaces its table only after its own write succeeded.
+    """
+    steps = list(steps)
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def derived_columns(name: str) -> list[str]:
     first, value = DERIVED_TABLES[name]
     return [first, BUCKET_COLUMN, value]
@@ -179,8 +193,7 @@ def refresh_derived(spark: SparkSession, database: str, buckets: int | None = No
     """Rewrite the six derived tables from the stored ``gp_results`` table."""
     complete_swaps(spark, database)
     gp = spark.table(qualified(database, "gp_results"))
-    for name in DERIVED_TABLES:
-        write_derived(gp, database, name, buckets)
+    run_concurrently(lambda name=name: write_derived(gp, database, name, buckets) for name in DERIVED_TABLES)
     return row_counts(spark, {name: qualified(database, name) for name in DERIVED_TABLES})
 
 
