@@ -56,9 +56,15 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, partitioned_by: list[str] | None = None) -> None:
-    """Drop ``name`` if present and create it empty with typed, length-checked columns."""
+    """Drop ``name`` if present and create it empty with typed, length-checked columns.
+
+    A partitioned table is declared with dynamic partition overwrite, so an
+    overwriting insert replaces only the partitions it writes rows into.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partitions = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    partitions = ""
+    if partitioned_by:
+        partitions = f" PARTITIONED BY ({', '.join(partitioned_by)}) OPTIONS ('partitionOverwriteMode' 'dynamic')"
     spark.sql(f"CREATE TABLE {name} ({ddl(schema, MAX_TEXT_LENGTH)}) USING parquet{partitions}")
 
 

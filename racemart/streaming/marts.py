@@ -97,7 +97,7 @@ def _mart_stream(
             tagged = tagged.where(~F.col("__file").isin(bad))
         mart = build(with_stream(dims, raw_name, tagged.drop("__file")))
         out = mart.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-        out.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        out.write.insertInto(table, overwrite=True)
 
     return (
         read_raw_stream(spark, folder, raw_name)
