@@ -1,10 +1,12 @@
 """Predict whether a race entry scores points.
 
-Features per entry: grid slot, season, constructor (one-hot) and the driver's
-record before the season (earlier entries, earlier points and points per
-entry).  The earlier record comes from per-(driver, season) totals and a
-running sum over the driver's seasons, so a window never holds more rows than
-a driver has seasons.  The model is a logistic regression from Spark MLlib,
+Features per entry: grid slot (whether it is the pit lane, and its share of
+the starting field), the number of starters, season,
+constructor (one-hot), the driver's record before the season (earlier entries,
+points, points per entry and share of scoring entries) and the constructor's
+share of scoring entries before the season.  Earlier records come from
+per-(driver or constructor, season) totals and a running sum over those
+seasons, so a window never holds more rows than a driver or team has seasons.  The model is a logistic regression from Spark MLlib,
 trained on seasons before a cut-off and scored on the later, held-out seasons.
 """
 
@@ -25,7 +27,18 @@ from racemart.operators.joins import lookup_join
 # Share of seasons (the latest ones) held out for evaluation.
 HOLDOUT_SHARE = 0.2
 
-NUMERIC_FEATURES = ["grid", "season", "prior_entries", "prior_points", "prior_rate"]
+NUMERIC_FEATURES = [
+    "grid",
+    "pit_lane",
+    "field_size",
+    "grid_share",
+    "season",
+    "prior_entries",
+    "prior_points",
+    "prior_rate",
+    "prior_scoring_share",
+    "team_prior_scoring_share",
+]
 
 
 def entry_features(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
@@ -39,22 +52,47 @@ def entry_features(results: DataFrame, races: DataFrame, constructors: DataFrame
     entries = lookup_join(
         entries, constructors.select("constructorId", F.col("constructorRef").alias("constructor")), "constructorId"
     )
-    per_season = entries.groupBy("driverId", "season").agg(
-        F.count(F.lit(1)).alias("season_entries"), F.sum("points").alias("season_points")
-    )
-    before = Window.partitionBy("driverId").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
-    history = per_season.select(
-        "driverId",
-        "season",
-        F.coalesce(F.sum("season_entries").over(before), F.lit(0)).cast("double").alias("prior_entries"),
-        F.coalesce(F.sum("season_points").over(before), F.lit(0.0)).alias("prior_points"),
-    ).withColumn(
-        "prior_rate", F.when(F.col("prior_entries") > 0, F.col("prior_points") / F.col("prior_entries")).otherwise(0.0)
+    history = _earlier_seasons(entries, "driverId").withColumnRenamed("prior_scoring", "prior_scoring_share")
+    team = _earlier_seasons(entries, "constructor").select(
+        "constructor", "season", F.col("prior_scoring").alias("team_prior_scoring_share")
     )
+    field = entries.groupBy("raceId").agg(F.count(F.lit(1)).cast("double").alias("field_size"))
     featured = lookup_join(entries, history, ["driverId", "season"])
-    return featured.withColumn("label", (F.col("points") > 0).cast("double")).withColumn(
-        "grid", F.col("grid").cast("double")
-    ).withColumn("season", F.col("season").cast("double"))
+    featured = lookup_join(featured, team, ["constructor", "season"])
+    featured = lookup_join(featured, field, "raceId")
+    return (
+        featured.withColumn("label", (F.col("points") > 0).cast("double"))
+        .withColumn("pit_lane", (F.col("grid") == 0).cast("double"))
+        .withColumn("grid_share", F.col("grid") / F.col("field_size"))
+        .withColumn("grid", F.col("grid").cast("double"))
+        .withColumn("season", F.col("season").cast("double"))
+    )
+
+
+def _earlier_seasons(entries: DataFrame, who: str) -> DataFrame:
+    """Per (``who``, season): entries, points, points per entry and share of
+    scoring entries over all earlier seasons (0 before the first season)."""
+    per_season = entries.groupBy(who, "season").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("points").alias("pts"),
+        F.count(F.when(F.col("points") > 0, 1)).alias("scored"),
+    )
+    before = Window.partitionBy(who).orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    entries_before = F.coalesce(F.sum("n").over(before), F.lit(0)).cast("double")
+    return (
+        per_season.select(
+            who,
+            "season",
+            entries_before.alias("prior_entries"),
+            F.coalesce(F.sum("pts").over(before), F.lit(0.0)).alias("prior_points"),
+            F.coalesce(F.sum("scored").over(before), F.lit(0)).cast("double").alias("prior_scored"),
+        )
+        .withColumn("prior_rate", F.when(F.col("prior_entries") > 0, F.col("prior_points") / F.col("prior_entries")).otherwise(0.0))
+        .withColumn(
+            "prior_scoring", F.when(F.col("prior_entries") > 0, F.col("prior_scored") / F.col("prior_entries")).otherwise(0.5)
+        )
+        .drop("prior_scored")
+    )
 
 
 def pipeline() -> Pipeline:
