@@ -63,6 +63,7 @@ def lookup_join(
     skew_source: DataFrame | None = None,
     null_safe: bool = False,
     small: bool | None = None,
+    skew_min_rows: int = MIN_ROWS_FOR_SKEW_CHECK,
 ) -> DataFrame:
     """Inner join of ``fact`` and ``lookup`` on ``key``, a column (or list of
     columns) present in both.
@@ -89,7 +90,7 @@ def lookup_join(
         return fact.join(lookup, key, "inner")
     spark = fact.sparkSession
     source = (skew_source if skew_source is not None else fact).select(key)
-    hot = hot_keys(source, key, shuffle_partitions(spark))
+    hot = hot_keys(source, key, shuffle_partitions(spark), skew_min_rows)
     if not hot:
         return fact.join(lookup, key, "inner")
     is_hot = F.col(key).isin(hot)

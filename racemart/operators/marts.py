@@ -18,11 +18,11 @@ intermediate tables with their own column sets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racemart.operators.filters import filter_classified, filter_timed_laps
-from racemart.operators.joins import DEFAULT_BROADCAST_ROWS, lookup_join
+from racemart.operators.joins import DEFAULT_BROADCAST_ROWS, fits, lookup_join
 from racemart.schemas import CIRCUITS_LAPS, GP_RESULTS, conform
 from racemart.sources.raw import RawTables
 
@@ -99,15 +99,35 @@ def join_laps_circuits(with_races: DataFrame, circuits: DataFrame) -> DataFrame:
     return joined.select(*with_races.columns, "circuit")
 
 
-def gp_results(raw: RawTables) -> DataFrame:
-    """Results mart: one row per classified result, nine columns in fixed order."""
+def gp_results(
+    raw: RawTables, drivers_where: Column | None = None, constructors_where: Column | None = None
+) -> DataFrame:
+    """Results mart: one row per classified result, nine columns in fixed order.
+
+    ``drivers_where`` and ``constructors_where`` restrict the mart to a slice
+    (conditions on ``driver``, ``driver_nation``, ``constructor`` or
+    ``constructor_nation``).  They are applied to the lookup before the join and
+    that lookup is joined first, so a one-driver slice meets the results as a
+    one-row broadcast however large the drivers table is.
+    """
     results = raw.results
     small = raw.within(["statuses", "constructors", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
+    lookups = [
+        (status_lookup(raw.statuses), "statusId", small["statuses"], None),
+        (constructor_lookup(raw.constructors), "constructorId", small["constructors"], None),
+        (race_lookup(raw.races), "raceId", small["races"], None),
+        (driver_lookup(raw.drivers), "driverId", small["drivers"], results),
+    ]
+    filtered = []
+    for where, position in ((constructors_where, 1), (drivers_where, 3)):
+        if where is not None:
+            lookup, key, _, skew = lookups[position]
+            lookup = lookup.where(where)
+            filtered.append((lookup, key, fits(lookup, DEFAULT_BROADCAST_ROWS), skew))
+            lookups[position] = None
     facts = filter_classified(results).select("raceId", "driverId", "constructorId", "statusId", "position", "points")
-    facts = lookup_join(facts, status_lookup(raw.statuses), "statusId", small=small["statuses"])
-    facts = lookup_join(facts, constructor_lookup(raw.constructors), "constructorId", small=small["constructors"])
-    facts = lookup_join(facts, race_lookup(raw.races), "raceId", small=small["races"])
-    facts = lookup_join(facts, driver_lookup(raw.drivers), "driverId", skew_source=results, small=small["drivers"])
+    for lookup, key, is_small, skew in filtered + [item for item in lookups if item is not None]:
+        facts = lookup_join(facts, lookup, key, skew_source=skew, small=is_small)
     return conform(facts.withColumnRenamed("position", "pos_num"), GP_RESULTS)
 
 

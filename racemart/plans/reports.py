@@ -1,6 +1,9 @@
 """Driver, constructor and nationality reports over the results mart.
 
-A report slices ``gp_results`` by one literal value and aggregates the slice:
+A report slices ``gp_results`` by one literal value and aggregates the slice.
+Each function takes the results mart; pass the output of ``driver_mart``,
+``constructor_mart`` or ``nation_mart`` to build only the slice, with the
+filter applied to the lookup table before the join:
 
 * driver: distinct seasons, points per season, an equal-width season histogram
   of points (as many bins as seasons) and best finish per race name and
@@ -23,7 +26,24 @@ from pyspark.sql import functions as F
 from racemart.functions.sql import with_marts
 from racemart.operators import analytics
 from racemart.operators.filters import slice_constructor, slice_driver, slice_nation
+from racemart.operators import marts
 from racemart.operators.marts import GP_RESULTS_SQL
+from racemart.sources.raw import RawTables
+
+
+def driver_mart(raw: RawTables, driver: str) -> DataFrame:
+    """The results mart of one driver handle, built with the filter on the drivers lookup."""
+    return marts.gp_results(raw, drivers_where=F.col("driver") == F.lit(driver))
+
+
+def constructor_mart(raw: RawTables, constructor: str) -> DataFrame:
+    """The results mart of one constructor, built with the filter on the constructors lookup."""
+    return marts.gp_results(raw, constructors_where=F.col("constructor") == F.lit(constructor))
+
+
+def nation_mart(raw: RawTables, nation: str) -> DataFrame:
+    """The results mart of one driver nationality, built with the filter on the drivers lookup."""
+    return marts.gp_results(raw, drivers_where=F.col("driver_nation") == F.lit(nation))
 
 
 def driver_season_count(gp_results: DataFrame, driver: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from racemart.operators import analytics, marts
 from racemart.plans import reports
@@ -115,3 +116,10 @@ def test_share_within_matches_share_per_group(gp):
     every = analytics.share_within(gp, "driver_nation", "driver", "grand_prix")
     irish = every.where("driver_nation = 'Irish'").select("driver", "races", "share")
     assert rows(irish) == rows(reports.nation_race_share(gp, "Irish"))
+
+
+def test_sliced_marts_equal_slices_of_the_mart(raw, gp):
+    assert rows(reports.driver_mart(raw, "o'day")) == rows(gp.where(F.col("driver") == "o'day"))
+    assert rows(reports.nation_mart(raw, "Irish")) == rows(gp.where("driver_nation = 'Irish'"))
+    assert rows(reports.constructor_mart(raw, "bolt")) == rows(gp.where("constructor = 'bolt'"))
+    assert reports.driver_mart(raw, "nobody").count() == 0
