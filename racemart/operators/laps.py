@@ -4,10 +4,9 @@ The lap mart is the largest table.  Everything here is a partial aggregation
 (counts, sums, min/max, mergeable sketches) so that a driver or circuit holding
 a large share of all laps is combined inside each task before the shuffle.
 
-The exact median is found from the distribution of lap times: one row per
-distinct (circuit, season, time) with its count, then a running count over
-those rows.  A window partition therefore holds the distinct lap times of one
-circuit-season (bounded by the range of lap times), never its raw laps.
+The exact median is found from the distribution of lap times in two passes
+(coarse ranges, then the values of one range), so a window partition holds at
+most a few hundred ranges or ``MEDIAN_BUCKET_WIDTH`` values, never raw laps.
 """
 
 from __future__ import annotations
@@ -28,10 +27,16 @@ DISTINCT_RSD = 0.01
 
 
 def circuit_lap_record(laps: DataFrame) -> DataFrame:
-    """Fastest lap per circuit with every (season, driver) that set it."""
-    best = laps.groupBy("circuit").agg(F.min("time_ms").alias("time_ms"))
-    holders = lookup_join(laps.select("circuit", "season", "driver", "time_ms"), best, ["circuit", "time_ms"])
-    return holders.groupBy("circuit", "season", "driver").agg(F.min("time_ms").alias("best_ms"))
+    """Fastest lap per circuit with every (season, driver) that set it.
+
+    Laps are first reduced to each (circuit, season, driver)'s best; the
+    circuit record and its holders are then found on that much smaller table,
+    so the laps are scanned once.
+    """
+    best_by_holder = laps.groupBy("circuit", "season", "driver").agg(F.min("time_ms").alias("best_ms"))
+    best_by_holder = best_by_holder.where(F.col("best_ms").isNotNull())
+    record = best_by_holder.groupBy("circuit").agg(F.min("best_ms").alias("best_ms"))
+    return lookup_join(best_by_holder, record, ["circuit", "best_ms"]).select("circuit", "season", "driver", "best_ms")
 
 
 def circuit_season_lap_stats(laps: DataFrame) -> DataFrame:
@@ -45,16 +50,42 @@ def circuit_season_lap_stats(laps: DataFrame) -> DataFrame:
     )
 
 
-def lower_median(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+# Width of the coarse value ranges of the two-pass median (milliseconds).
+MEDIAN_BUCKET_WIDTH = 1024
+
+
+def lower_median(
+    df: DataFrame, keys: list[str], value: str, alias: str, bucket_width: int = MEDIAN_BUCKET_WIDTH
+) -> DataFrame:
     """Per ``keys``: the row count and the smallest ``value`` v such that at least
-    half of the rows have ``value <= v`` (always an observed value)."""
-    levels = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    half of the rows have ``value <= v`` (always an observed value).
+
+    Two passes keep every window small.  The first counts rows per coarse range
+    of ``bucket_width`` values and finds, by a running count over the ranges,
+    the range holding the median and the rows below it.  The second counts
+    distinct values inside that one range per group and runs the same search
+    over at most ``bucket_width`` values.  Windows therefore hold ranges or
+    values, never a group's rows, however large a group is.
+    """
+    values = df.where(F.col(value).isNotNull()).select(*keys, value)
+    values = values.withColumn("__bucket", F.floor(F.col(value) / bucket_width))
+    coarse = values.groupBy(*keys, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
+    upto = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
     whole = Window.partitionBy(*keys)
-    running = levels.select(
-        *keys, value, F.sum("__n").over(upto).alias("__upto"), F.sum("__n").over(whole).alias("__all")
+    coarse = coarse.select(
+        *keys, "__bucket", "__n", F.sum("__n").over(upto).alias("__upto"), F.sum("__n").over(whole).alias("__all")
+    )
+    chosen = (
+        coarse.where(F.col("__upto") * 2 >= F.col("__all"))
+        .groupBy(*keys)
+        .agg(F.min(F.struct("__bucket", (F.col("__upto") - F.col("__n")).alias("__before"), "__all")).alias("__pick"))
+        .select(*keys, "__pick.__bucket", "__pick.__before", "__pick.__all")
     )
-    medians = running.where(F.col("__upto") * 2 >= F.col("__all")).groupBy(*keys).agg(F.min(value).alias(alias))
+    inside = lookup_join(values, chosen, [*keys, "__bucket"])
+    fine = inside.groupBy(*keys, value, "__before", "__all").agg(F.count(F.lit(1)).alias("__n"))
+    within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    fine = fine.withColumn("__upto", F.col("__before") + F.sum("__n").over(within))
+    medians = fine.where(F.col("__upto") * 2 >= F.col("__all")).groupBy(*keys).agg(F.min(value).alias(alias))
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("laps"))
     return counts.join(medians, keys, "left")
 

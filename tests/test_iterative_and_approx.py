@@ -123,3 +123,25 @@ def test_lap_time_text_parsing(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r[0] for r in df.select(lap_time_text_ms(F.col("t"))).collect()]
     assert got == [90000, 601500, 59999, None, None, None, None, None]
+
+
+def test_two_pass_median_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up groups: tiny, with repeats, spanning many coarse ranges, and one hot group.
+    rows = []
+    for g in range(30):
+        n = rng.choice([1, 2, 3, 7, 50])
+        rows += [(g, rng.randint(0, 40)) for _ in range(n)]
+    rows += [(99, rng.randint(0, 400)) for _ in range(2000)]
+    rows += [(98, None), (98, 5)]
+    df = spark.createDataFrame(rows, "g INT, v INT")
+    got = {r.g: (r.laps, r.m) for r in laps.lower_median(df, ["g"], "v", "m", bucket_width=4).collect()}
+    groups = defaultdict(list)
+    for g, v in rows:
+        groups[g].append(v)
+    for g, vs in groups.items():
+        present = sorted(v for v in vs if v is not None)
+        want = next(v for v in present if 2 * sum(1 for x in present if x <= v) >= len(present))
+        assert got[g] == (len(vs), want)
