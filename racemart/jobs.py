@@ -90,6 +90,10 @@ def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.season_standings(gp_results(spark, folder))
 
 
+def constructor_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.constructor_standings(gp_results(spark, folder))
+
+
 def grand_prix_winners(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.grand_prix_winners(gp_results(spark, folder))
 
@@ -134,6 +138,10 @@ def dropped_rows_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dropped_rows_quarantine(raw_tables(spark, folder))
 
 
+def dropped_laps_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dropped_laps_quarantine(raw_tables(spark, folder))
+
+
 def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_rows_report(raw_tables(spark, folder))
 
@@ -174,6 +182,10 @@ def lap_time_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_time_consistency(raw_tables(spark, folder).lap_times)
 
 
+def lap_time_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_time_mismatches(raw_tables(spark, folder).lap_times)
+
+
 def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     from racemart.operators.graph import teammate_components as components
 

@@ -223,3 +223,17 @@ SELECT category, count(*) AS rows FROM (
   FROM lap_times) AS c
 GROUP BY category
 """
+
+LAP_TIME_MISMATCHES_SQL = """
+SELECT * FROM (
+  SELECT *, CASE
+    WHEN time IS NULL THEN 'time_null'
+    WHEN milliseconds IS NULL THEN 'ms_null'
+    WHEN NOT regexp_full_match(time, '[0-9]+:[0-9]{2}\\.[0-9]{3}') THEN 'unparsable'
+    WHEN TRY_CAST(split_part(time, ':', 1) AS HUGEINT) * 60000
+         + CAST(substr(split_part(time, ':', 2), 1, 2) AS INTEGER) * 1000
+         + CAST(substr(split_part(time, ':', 2), 4, 3) AS INTEGER) = milliseconds THEN 'match'
+    ELSE 'mismatch' END AS category
+  FROM lap_times) AS c
+WHERE category IN ('mismatch', 'unparsable')
+"""

@@ -56,6 +56,17 @@ def season_standings(gp: DataFrame) -> DataFrame:
     return ranked.select("season", "driver", "total_points", "place")
 
 
+def constructor_standings(gp: DataFrame) -> DataFrame:
+    """Per (season, constructor): points from classified results and place within the season."""
+    totals = (
+        gp.where(F.col("season").isNotNull())
+        .groupBy("season", "constructor")
+        .agg(F.sum("points").alias("total_points"))
+    )
+    ranked = rank_by_total(totals, "season", "total_points", "place")
+    return ranked.select("season", "constructor", "total_points", "place")
+
+
 def grand_prix_winners(gp: DataFrame) -> DataFrame:
     """Winners of each race name in each season with their constructor."""
     return (
@@ -140,6 +151,14 @@ FROM (SELECT season, driver, sum(points) AS total_points FROM gp_results
     _MART,
 )
 
+CONSTRUCTOR_STANDINGS_SQL = with_marts(
+    """SELECT season, constructor, total_points,
+       CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS place
+FROM (SELECT season, constructor, sum(points) AS total_points FROM gp_results
+      WHERE season IS NOT NULL GROUP BY season, constructor) AS t""",
+    _MART,
+)
+
 GRAND_PRIX_WINNERS_SQL = with_marts(
     """SELECT season, grand_prix, driver, constructor, count(*) AS wins
 FROM gp_results WHERE pos_num = 1 GROUP BY season, grand_prix, driver, constructor""",

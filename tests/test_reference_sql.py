@@ -50,6 +50,9 @@ PLAIN = {
     "laps_led_by_driver": (jobs.laps_led_by_driver, laps.LAPS_LED_BY_DRIVER_SQL),
     "lap_time_consistency": (jobs.lap_time_consistency, laps.LAP_TIME_CONSISTENCY_SQL),
     "teammate_components": (jobs.teammate_components, graph.TEAMMATE_COMPONENTS_SQL),
+    "constructor_standings": (jobs.constructor_standings, summaries.CONSTRUCTOR_STANDINGS_SQL),
+    "dropped_laps_quarantine": (jobs.dropped_laps_quarantine, quality.DROPPED_LAPS_QUARANTINE_SQL),
+    "lap_time_mismatches": (jobs.lap_time_mismatches, laps.LAP_TIME_MISMATCHES_SQL),
 }
 
 # Parameters with a quote, a trailing space or wrong case are matched literally.
