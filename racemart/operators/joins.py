@@ -15,8 +15,9 @@ picks the plan per join:
    matching lookup rows, the rest join with an ordinary shuffle.  The result is
    the exact inner join, and no task receives a hot key's rows as one group.
 
-Semantics are those of a SQL inner equi-join: NULL and unmatched keys drop the
-fact row, and a key matching k lookup rows yields k rows.
+Semantics are those of a SQL inner (or left outer) equi-join: NULL and
+unmatched keys drop the fact row (or keep it with NULL lookup columns), and a
+key matching k lookup rows yields k rows.
 """
 
 from __future__ import annotations
@@ -64,9 +65,10 @@ def lookup_join(
     null_safe: bool = False,
     small: bool | None = None,
     skew_min_rows: int = MIN_ROWS_FOR_SKEW_CHECK,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join of ``fact`` and ``lookup`` on ``key``, a column (or list of
-    columns) present in both.
+    """Join of ``fact`` and ``lookup`` on ``key``, a column (or list of
+    columns) present in both; ``how`` is ``"inner"`` (default) or ``"left"``.
 
     ``skew_source`` is the table whose key distribution is measured for hot
     keys; it defaults to ``fact``.  Passing the raw fact column instead of a
@@ -76,37 +78,40 @@ def lookup_join(
     a per-group total is joined back to the rows of a NULL group.  ``small``
     passes a size check the caller already made (e.g. ``RawTables.within``).
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"unsupported join type {how!r}")
     if null_safe:
-        return _null_safe_join(fact, lookup, key, broadcast_rows)
+        return _null_safe_join(fact, lookup, key, broadcast_rows, how)
     if small if small is not None else fits(lookup, broadcast_rows):
-        return fact.join(F.broadcast(lookup), key, "inner")
+        return fact.join(F.broadcast(lookup), key, how)
     if fact.isStreaming or (skew_source is not None and skew_source.isStreaming):
         # A stream's key distribution is unknown up front; adaptive execution
         # still splits skewed partitions of each micro-batch.
-        return fact.join(lookup, key, "inner")
+        return fact.join(lookup, key, how)
     if not isinstance(key, str):
         # Composite keys: the lookups joined this way are aggregates bounded by
         # the key domain; adaptive execution splits any skewed partition.
-        return fact.join(lookup, key, "inner")
+        return fact.join(lookup, key, how)
     spark = fact.sparkSession
     source = (skew_source if skew_source is not None else fact).select(key)
     hot = hot_keys(source, key, shuffle_partitions(spark), skew_min_rows)
     if not hot:
-        return fact.join(lookup, key, "inner")
+        return fact.join(lookup, key, how)
     is_hot = F.col(key).isin(hot)
     hot_lookup = lookup.where(is_hot)
     if not fits(hot_lookup, broadcast_rows):
         # Hot keys repeated that often in the lookup itself: leave the split to
         # adaptive execution's skew-join handling.
-        return fact.join(lookup, key, "inner")
-    hot_part = fact.where(is_hot).join(F.broadcast(hot_lookup), key, "inner")
-    cold_part = fact.where(~is_hot).join(lookup.where(~is_hot), key, "inner")
+        return fact.join(lookup, key, how)
+    hot_part = fact.where(is_hot).join(F.broadcast(hot_lookup), key, how)
+    # NULL keys are never hot; a left join keeps them with the cold part.
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(lookup.where(~is_hot), key, how)
     return hot_part.unionByName(cold_part)
 
 
-def _null_safe_join(fact: DataFrame, lookup: DataFrame, key: str, broadcast_rows: int) -> DataFrame:
+def _null_safe_join(fact: DataFrame, lookup: DataFrame, key: str, broadcast_rows: int, how: str) -> DataFrame:
     other = lookup.withColumnRenamed(key, "__lookup_key")
     if fits(lookup, broadcast_rows):
         other = F.broadcast(other)
-    joined = fact.join(other, fact[key].eqNullSafe(other["__lookup_key"]), "inner")
+    joined = fact.join(other, fact[key].eqNullSafe(other["__lookup_key"]), how)
     return joined.drop("__lookup_key")

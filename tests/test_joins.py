@@ -36,3 +36,13 @@ def test_null_safe_join_matches_null_groups(spark):
     totals = spark.createDataFrame([("a", 10), (None, 20)], "g STRING, t INT")
     got = sorted((tuple(r) for r in lookup_join(fact, totals, "g", null_safe=True).collect()), key=repr)
     assert got == sorted([("a", 1, 10), (None, 2, 20)], key=repr)
+
+
+def test_left_hot_key_split_keeps_unmatched_and_null_keys(spark, sf001):
+    raw = jobs.raw_tables(spark, sf001)
+    laps = raw.lap_times.select("raceId", "driverId", "lap")
+    known = raw.drivers.select("driverId").distinct().withColumn("known", F.lit(True))
+    split = lookup_join(laps, known, "driverId", broadcast_rows=10, skew_min_rows=1, how="left")
+    plain = laps.join(known, "driverId", "left")
+    assert normalized(split.collect()) == normalized(plain.select(*split.columns).collect())
+    assert split.where("known IS NULL").count() > 0
