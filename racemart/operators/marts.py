@@ -112,10 +112,12 @@ def gp_results(
     """
     results = raw.results
     small = raw.within(["statuses", "constructors", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
+    # Key distributions are measured on the raw results column, never on a
+    # joined intermediate, so a skew check is a single-column scan.
     lookups = [
-        (status_lookup(raw.statuses), "statusId", small["statuses"], None),
-        (constructor_lookup(raw.constructors), "constructorId", small["constructors"], None),
-        (race_lookup(raw.races), "raceId", small["races"], None),
+        (status_lookup(raw.statuses), "statusId", small["statuses"], results),
+        (constructor_lookup(raw.constructors), "constructorId", small["constructors"], results),
+        (race_lookup(raw.races), "raceId", small["races"], results),
         (driver_lookup(raw.drivers), "driverId", small["drivers"], results),
     ]
     filtered = []
@@ -144,7 +146,7 @@ def circuits_laps(raw: RawTables) -> DataFrame:
     small = raw.within(["circuits", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
     facts = filter_timed_laps(laps).select("raceId", "driverId", "time", "milliseconds")
     # One row per race and matching circuit: sized like races, as circuit keys are unique.
-    facts = lookup_join(facts, race_circuit_lookup(raw), "raceId", small=small["races"])
+    facts = lookup_join(facts, race_circuit_lookup(raw), "raceId", skew_source=laps, small=small["races"])
     drivers_ = raw.drivers.select("driverId", F.col("driverRef").alias("driver"))
     facts = lookup_join(facts, drivers_, "driverId", skew_source=laps, small=small["drivers"])
     facts = facts.withColumnRenamed("time", "time_str").withColumnRenamed("milliseconds", "time_ms")
