@@ -59,16 +59,28 @@ def season_changes(entries: DataFrame, ratings: DataFrame, k_factor: float = K_F
 def driver_ratings(results: DataFrame, races: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
     """``(driverId, rating, races, last_season)`` after all seasons in date order."""
     spark = results.sparkSession
-    entries = materialize(rated_entries(results, races).repartition("season"), "elo-entries")
+    entries = materialize(rated_entries(results, races), "elo-entries", partition_by="season")
     seasons = [r.season for r in entries.select("season").distinct().orderBy("season").collect()]
     ratings = spark.createDataFrame([], "driverId BIGINT, rating DOUBLE, races BIGINT, last_season INT")
     for season in seasons:
         changes = season_changes(entries.where(F.col("season") == season), ratings.select("driverId", "rating"), k_factor)
-        ratings = ratings.join(changes, "driverId", "full").select(
-            "driverId",
-            (F.coalesce("rating", F.lit(INITIAL_RATING)) + F.coalesce("change", F.lit(0.0))).alias("rating"),
-            (F.coalesce(ratings["races"], F.lit(0)) + F.coalesce(changes["races"], F.lit(0))).alias("races"),
-            F.when(F.col("change").isNotNull(), F.lit(season)).otherwise(F.col("last_season")).alias("last_season"),
+        # The season's changes are added to the standing ratings with one
+        # aggregation over a union (not an outer join), so each round shuffles once.
+        standing = ratings.select(
+            "driverId", F.col("rating").alias("base"), F.lit(0.0).alias("delta"), "races", "last_season"
+        )
+        moved = changes.select(
+            "driverId", F.lit(None).cast("double").alias("base"), F.col("change").alias("delta"), "races",
+            F.lit(season).alias("last_season"),
+        )
+        ratings = (
+            standing.unionByName(moved)
+            .groupBy("driverId")
+            .agg(
+                (F.coalesce(F.max("base"), F.lit(INITIAL_RATING)) + F.sum("delta")).alias("rating"),
+                F.sum("races").alias("races"),
+                F.max("last_season").alias("last_season"),
+            )
         )
         ratings = materialize(ratings, f"elo-season-{season}")
     return ratings
