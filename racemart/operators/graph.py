@@ -5,7 +5,8 @@ season.  Instead of emitting every pair of teammates, the graph is kept
 bipartite: drivers on one side, (constructor, season) teams on the other, one
 edge per distinct (driver, constructor, season).  Labels then propagate by
 alternating minimum aggregations (each team takes the smallest label of its
-drivers, each driver the smallest label of its teams) until no label changes.
+drivers, each driver the smallest label of its teams), with a shortcut step
+that replaces each label by that label's own label, until no label changes.
 Every step is a join plus a partial aggregation, so no team or driver is ever
 collected as a group, and the number of rounds is bounded by the diameter of
 the network.  Labels are written to the shared checkpoint folder every round,
@@ -34,19 +35,30 @@ def teammate_edges(gp: DataFrame) -> DataFrame:
 
 
 def min_label_components(edges: DataFrame, vertex: str, group: list[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``(vertex, component)``: the smallest vertex value reachable through shared groups."""
+    """``(vertex, component)``: the smallest vertex value reachable through shared groups.
+
+    Each round propagates labels through the groups (vertex -> group minimum ->
+    vertex minimum) and then shortcuts every label to its own label (a label is
+    always a vertex of the same component and never larger), which shortens
+    long chains geometrically.  Rounds stop when no label changes.
+    """
     edges = materialize(edges, "components-edges")
     labels = materialize(edges.select(vertex).distinct().withColumn("label", F.col(vertex)), "components-labels")
     for _ in range(max_rounds):
         group_labels = edges.join(labels, vertex).groupBy(*group).agg(F.min("label").alias("group_label"))
         offered = edges.join(group_labels, group).groupBy(vertex).agg(F.min("group_label").alias("offered"))
-        updated = (
-            labels.join(offered, vertex, "left")
-            .select(vertex, F.least("label", F.coalesce("offered", "label")).alias("label"), (F.col("offered") < F.col("label")).alias("__moved"))
+        propagated = labels.join(offered, vertex, "left").select(
+            vertex, F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("__old")
+        )
+        label_of_label = labels.select(F.col(vertex).alias("label"), F.col("label").alias("__jump"))
+        updated = propagated.join(label_of_label, "label", "left").select(
+            vertex,
+            F.least("label", F.coalesce("__jump", "label")).alias("label"),
+            F.col("__old"),
         )
         updated = materialize(updated, "components-labels")
-        moved = updated.where(F.col("__moved")).limit(1).count()
-        labels = updated.drop("__moved")
+        moved = updated.where(F.col("label") < F.col("__old")).limit(1).count()
+        labels = updated.drop("__old")
         if moved == 0:
             break
     return labels.withColumnRenamed("label", "component")

@@ -145,3 +145,16 @@ def test_two_pass_median_matches_brute_force(spark):
         present = sorted(v for v in vs if v is not None)
         want = next(v for v in present if 2 * sum(1 for x in present if x <= v) >= len(present))
         assert got[g] == (len(vs), want)
+
+
+def test_components_on_long_made_up_chain(spark):
+    # A made-up chain: driver i and i+1 share team t<i> in season 2000 + i; handles sort in reverse.
+    n = 40
+    rows = []
+    for i in range(n - 1):
+        rows += [(f"d{n - i:03d}", f"t{i}", 2000 + i), (f"d{n - i - 1:03d}", f"t{i}", 2000 + i)]
+    rows += [("z1", "solo", 1999)]
+    gp = spark.createDataFrame(rows, "driver STRING, constructor STRING, season INT")
+    got = {r.driver: (r.component, r.size) for r in graph.teammate_components(gp).collect()}
+    assert got["z1"] == ("z1", 1)
+    assert {v for k, v in got.items() if k != "z1"} == {("d001", n)}
