@@ -6,8 +6,9 @@ facts are skewed: one driver can hold a large share of all rows.  ``lookup_join`
 picks the plan per join:
 
 1. If the lookup has at most ``broadcast_rows`` rows it is broadcast, so the
-   fact is never shuffled.  The size is checked with ``limit(n + 1).count()``,
-   which stops after ``n + 1`` rows however large the lookup is.
+   fact is never shuffled.  The size is checked with a distributed count
+   (partial counts per task; for Parquet only row-group metadata is read),
+   never by gathering rows in one place.
 2. Otherwise the join is split on hot keys.  Keys whose fact row count exceeds
    a fair share of a shuffle partition are found with a map-side-combined
    ``groupBy(key).count()``; their number is bounded by construction (at most
@@ -38,8 +39,8 @@ MIN_ROWS_FOR_SKEW_CHECK = 1_000_000
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows (a distributed count)."""
+    return df.count() <= max_rows
 
 
 def hot_keys(fact: DataFrame, key: str, partitions: int, min_rows: int = MIN_ROWS_FOR_SKEW_CHECK) -> list:

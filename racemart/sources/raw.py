@@ -53,8 +53,8 @@ class RawTables:
     def within(self, names: Iterable[str], max_rows: int) -> dict[str, bool]:
         """Whether each named table has at most ``max_rows`` rows.
 
-        All tables not yet measured are counted in one Spark job, each scan
-        stopping after ``max_rows + 1`` rows.  Answers are kept for this
+        All tables not yet measured are counted in one Spark job (partial
+        counts per task, metadata only for Parquet).  Answers are kept for this
         instance and, for tables read from a folder, for the process.
         """
         names = list(dict.fromkeys(names))
@@ -66,7 +66,7 @@ class RawTables:
         todo = [n for n in names if (n, max_rows) not in self._within]
         if todo:
             parts = [
-                self.table(n).limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
+                self.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("name"), "rows")
                 for n in todo
             ]
             for row in reduce(DataFrame.unionByName, parts).collect():
