@@ -7,7 +7,7 @@
     python -m racemart jdbc-scan <url> <table> [--user U] [--password-env VAR] [--split COL --partitions N]
 
 Passwords are read from the environment variable named by ``--password-env``,
-never from the command line.
+never from the command line.  The Spark web UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -19,14 +19,16 @@ import sys
 from pyspark.sql import SparkSession
 
 
-def _session() -> SparkSession:
+def _session(ui: bool) -> SparkSession:
     from racemart.session import tune
 
-    return tune(SparkSession.builder.appName("racemart").getOrCreate())
+    builder = SparkSession.builder.appName("racemart").config("spark.ui.enabled", "true" if ui else "false")
+    return tune(builder.getOrCreate())
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="racemart")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     sub = parser.add_subparsers(dest="command", required=True)
     show = sub.add_parser("show")
     show.add_argument("job")
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     try:
-        spark = _session()
+        spark = _session(args.ui)
         if args.command == "show":
             from racemart import jobs
 

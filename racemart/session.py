@@ -65,4 +65,5 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     path = f"{checkpoint_dir(spark).rstrip('/')}/racemart-{name}-{uuid.uuid4().hex}"
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no footer inference.
+    return spark.read.schema(df.schema).parquet(path)

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from racemart import jobs
 from racemart.plans import refresh, storage
+from racemart.schemas import SchemaError
 from racemart.sources.parquet import preview, read_parquet_glob, write_parquet
 from racemart.sources.raw import read_raw_tables
 from tests.fixture import write_fixture
@@ -151,3 +152,29 @@ def test_preview_returns_at_most_n_rows_of_the_table(spark, sf001):
     assert shown.subtract(races).count() == 0
     ordered = preview(races, 5, ordered=True).collect()
     assert ordered == races.orderBy(*races.columns).limit(5).collect()
+
+
+def test_stage_marts_with_missing_column_writes_nothing(spark, scratch):
+    raw_dir = write_fixture(spark, os.path.join(scratch, "fixture-" + uuid.uuid4().hex[:6]))
+    # Replace lap_times by a made-up copy without its milliseconds column.
+    broken = os.path.join(scratch, "broken-" + uuid.uuid4().hex[:6])
+    spark.read.parquet(os.path.join(raw_dir, "lap_times.parquet")).drop("milliseconds").write.parquet(broken)
+    raw = read_raw_tables(spark, raw_dir, paths={"lap_times": broken})
+    staging = os.path.join(scratch, "staging-" + uuid.uuid4().hex[:6])
+    with pytest.raises(SchemaError):
+        refresh.stage_marts(spark, raw, staging)
+    assert not os.path.exists(staging)
+
+
+def test_command_line_exits_with_status_one_on_error(scratch):
+    import subprocess
+    import sys
+
+    missing = os.path.join(scratch, "no-such-raw-folder")
+    done = subprocess.run(
+        [sys.executable, "-m", "racemart", "show", "gp_results", missing],
+        capture_output=True, text=True, timeout=300,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert done.returncode == 1
+    assert "racemart:" in done.stderr
