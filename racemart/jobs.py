@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from racemart.operators import laps, marts, quality, summaries
 from racemart.operators.filters import filter_classified as _filter_classified
+from racemart.operators.joins import DEFAULT_BROADCAST_ROWS
 from racemart.operators.filters import filter_timed_laps as _filter_timed_laps
 from racemart.plans import reports
 from racemart.session import tune
@@ -44,42 +45,57 @@ def filter_timed_laps(spark: SparkSession, folder: str) -> DataFrame:
     return _filter_timed_laps(raw_tables(spark, folder).lap_times)
 
 
+def _small(raw: RawTables) -> dict[str, bool]:
+    return raw.within(["drivers", "races", "constructors", "statuses", "circuits"], DEFAULT_BROADCAST_ROWS)
+
+
 def join_results_drivers(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return marts.join_results_drivers(raw.results, raw.drivers)
+    return marts.join_results_drivers(raw.results, raw.drivers, _small(raw)["drivers"])
 
 
 def join_results_races(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return marts.join_results_races(marts.join_results_drivers(raw.results, raw.drivers), raw.races)
+    small = _small(raw)
+    with_drivers = marts.join_results_drivers(raw.results, raw.drivers, small["drivers"])
+    return marts.join_results_races(with_drivers, raw.races, small["races"])
 
 
 def join_results_constructors(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    with_races = marts.join_results_races(marts.join_results_drivers(raw.results, raw.drivers), raw.races)
-    return marts.join_results_constructors(with_races, raw.constructors)
+    small = _small(raw)
+    with_drivers = marts.join_results_drivers(raw.results, raw.drivers, small["drivers"])
+    with_races = marts.join_results_races(with_drivers, raw.races, small["races"])
+    return marts.join_results_constructors(with_races, raw.constructors, small["constructors"])
 
 
 def join_results_status(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    with_races = marts.join_results_races(marts.join_results_drivers(raw.results, raw.drivers), raw.races)
-    return marts.join_results_status(marts.join_results_constructors(with_races, raw.constructors), raw.statuses)
+    small = _small(raw)
+    with_drivers = marts.join_results_drivers(raw.results, raw.drivers, small["drivers"])
+    with_races = marts.join_results_races(with_drivers, raw.races, small["races"])
+    with_teams = marts.join_results_constructors(with_races, raw.constructors, small["constructors"])
+    return marts.join_results_status(with_teams, raw.statuses, small["statuses"])
 
 
 def join_laps_drivers(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return marts.join_laps_drivers(raw.lap_times, raw.drivers)
+    return marts.join_laps_drivers(raw.lap_times, raw.drivers, _small(raw)["drivers"])
 
 
 def join_laps_races(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return marts.join_laps_races(marts.join_laps_drivers(raw.lap_times, raw.drivers), raw.races)
+    small = _small(raw)
+    with_drivers = marts.join_laps_drivers(raw.lap_times, raw.drivers, small["drivers"])
+    return marts.join_laps_races(with_drivers, raw.races, small["races"])
 
 
 def join_laps_circuits(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    with_races = marts.join_laps_races(marts.join_laps_drivers(raw.lap_times, raw.drivers), raw.races)
-    return marts.join_laps_circuits(with_races, raw.circuits)
+    small = _small(raw)
+    with_drivers = marts.join_laps_drivers(raw.lap_times, raw.drivers, small["drivers"])
+    with_races = marts.join_laps_races(with_drivers, raw.races, small["races"])
+    return marts.join_laps_circuits(with_races, raw.circuits, small["circuits"])
 
 
 def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:

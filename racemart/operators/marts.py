@@ -55,47 +55,51 @@ RESULT_COLUMNS = ["resultId", "raceId", "driverId", "constructorId", "statusId",
 LAP_COLUMNS = ["raceId", "driverId", "lap", "time", "milliseconds"]
 
 
-def join_results_drivers(results: DataFrame, drivers: DataFrame) -> DataFrame:
-    """Results with the driver handle and nationality; no position filter."""
-    joined = lookup_join(results.select(*RESULT_COLUMNS), driver_lookup(drivers), "driverId")
+def join_results_drivers(results: DataFrame, drivers: DataFrame, small: bool | None = None) -> DataFrame:
+    """Results with the driver handle and nationality; no position filter.
+
+    ``small`` (here and in the other step joins) passes a lookup size check
+    already made, e.g. by ``RawTables.within``.
+    """
+    joined = lookup_join(results.select(*RESULT_COLUMNS), driver_lookup(drivers), "driverId", small=small)
     return joined.select(*RESULT_COLUMNS, "driver", "driver_nation")
 
 
-def join_results_races(with_drivers: DataFrame, races: DataFrame) -> DataFrame:
+def join_results_races(with_drivers: DataFrame, races: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds season and race name."""
-    joined = lookup_join(with_drivers, race_lookup(races), "raceId")
+    joined = lookup_join(with_drivers, race_lookup(races), "raceId", small=small)
     return joined.select(*with_drivers.columns, "season", "grand_prix")
 
 
-def join_results_constructors(with_races: DataFrame, constructors: DataFrame) -> DataFrame:
+def join_results_constructors(with_races: DataFrame, constructors: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds the constructor handle and the constructor's nationality."""
-    joined = lookup_join(with_races, constructor_lookup(constructors), "constructorId")
+    joined = lookup_join(with_races, constructor_lookup(constructors), "constructorId", small=small)
     return joined.select(*with_races.columns, "constructor", "constructor_nation")
 
 
-def join_results_status(with_constructors: DataFrame, statuses: DataFrame) -> DataFrame:
+def join_results_status(with_constructors: DataFrame, statuses: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds the status text; unclassified rows stay."""
-    joined = lookup_join(with_constructors, status_lookup(statuses), "statusId")
+    joined = lookup_join(with_constructors, status_lookup(statuses), "statusId", small=small)
     return joined.select(*with_constructors.columns, "status")
 
 
-def join_laps_drivers(lap_times: DataFrame, drivers: DataFrame) -> DataFrame:
+def join_laps_drivers(lap_times: DataFrame, drivers: DataFrame, small: bool | None = None) -> DataFrame:
     """Laps with the driver handle; no filter on NULL times."""
     drivers_ = drivers.select("driverId", F.col("driverRef").alias("driver"))
-    joined = lookup_join(lap_times.select(*LAP_COLUMNS), drivers_, "driverId")
+    joined = lookup_join(lap_times.select(*LAP_COLUMNS), drivers_, "driverId", small=small)
     return joined.select(*LAP_COLUMNS, "driver")
 
 
-def join_laps_races(with_drivers: DataFrame, races: DataFrame) -> DataFrame:
+def join_laps_races(with_drivers: DataFrame, races: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds season and the race's circuit key (possibly NULL or unknown)."""
     races_ = races.select("raceId", F.col("year").alias("season"), "circuitId")
-    joined = lookup_join(with_drivers, races_, "raceId")
+    joined = lookup_join(with_drivers, races_, "raceId", small=small)
     return joined.select(*with_drivers.columns, "season", "circuitId")
 
 
-def join_laps_circuits(with_races: DataFrame, circuits: DataFrame) -> DataFrame:
+def join_laps_circuits(with_races: DataFrame, circuits: DataFrame, small: bool | None = None) -> DataFrame:
     """Adds the circuit handle through the race's circuit key."""
-    joined = lookup_join(with_races, circuit_lookup(circuits), "circuitId")
+    joined = lookup_join(with_races, circuit_lookup(circuits), "circuitId", small=small)
     return joined.select(*with_races.columns, "circuit")
 
 
