@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racemart.functions.numeric import bin_edge, equal_width_bin, rounded_share
-from racemart.operators.joins import lookup_join
 
 
 def distinct_count(df: DataFrame, column: str, alias: str) -> DataFrame:
@@ -89,5 +88,7 @@ def share_within(df: DataFrame, group: str, key: str, of: str, count_alias: str
     """``share`` computed separately inside each ``group`` (NULL is its own group)."""
     counts = df.groupBy(group, key).agg(F.count(of).alias(count_alias))
     totals = counts.groupBy(group).agg(F.sum(count_alias).alias("total"))
-    joined = lookup_join(counts, totals, group, null_safe=True)
+    # One total per group: a small aggregate that adaptive execution broadcasts.
+    totals = totals.withColumnRenamed(group, "__group")
+    joined = counts.join(totals, counts[group].eqNullSafe(totals["__group"]), "inner")
     return joined.select(group, key, count_alias, rounded_share(F.col(count_alias), F.col("total")).alias("share"))

@@ -16,6 +16,11 @@ picks the plan per join:
    matching lookup rows, the rest join with an ordinary shuffle.  The result is
    the exact inner join, and no task receives a hot key's rows as one group.
 
+Lookups that are themselves aggregates of the data being joined (per-group
+totals, ranks, records) are not counted up front, since that would compute
+them twice; they are joined plainly and adaptive execution measures them at
+run time, broadcasting them when small and splitting skewed partitions.
+
 Semantics are those of a SQL inner (or left outer) equi-join: NULL and
 unmatched keys drop the fact row (or keep it with NULL lookup columns), and a
 key matching k lookup rows yields k rows.

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from racemart.functions.laptime import is_lap_time_text, lap_time_text_ms
 from racemart.functions.sql import with_marts
-from racemart.operators.joins import lookup_join
 from racemart.operators.marts import CIRCUITS_LAPS_SQL
 
 # Rank error of the approximate quantiles, as a fraction of the row count.
@@ -36,7 +35,8 @@ def circuit_lap_record(laps: DataFrame) -> DataFrame:
     best_by_holder = laps.groupBy("circuit", "season", "driver").agg(F.min("time_ms").alias("best_ms"))
     best_by_holder = best_by_holder.where(F.col("best_ms").isNotNull())
     record = best_by_holder.groupBy("circuit").agg(F.min("best_ms").alias("best_ms"))
-    return lookup_join(best_by_holder, record, ["circuit", "best_ms"]).select("circuit", "season", "driver", "best_ms")
+    # One record per circuit: a small aggregate that adaptive execution broadcasts.
+    return best_by_holder.join(record, ["circuit", "best_ms"]).select("circuit", "season", "driver", "best_ms")
 
 
 def circuit_season_lap_stats(laps: DataFrame) -> DataFrame:
@@ -81,7 +81,8 @@ def lower_median(
         .agg(F.min(F.struct("__bucket", (F.col("__upto") - F.col("__n")).alias("__before"), "__all")).alias("__pick"))
         .select(*keys, "__pick.__bucket", "__pick.__before", "__pick.__all")
     )
-    inside = lookup_join(values, chosen, [*keys, "__bucket"])
+    # One chosen range per group: a small aggregate that adaptive execution broadcasts.
+    inside = values.join(chosen, [*keys, "__bucket"])
     fine = inside.groupBy(*keys, value, "__before", "__all").agg(F.count(F.lit(1)).alias("__n"))
     within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     fine = fine.withColumn("__upto", F.col("__before") + F.sum("__n").over(within))

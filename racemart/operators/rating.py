@@ -34,9 +34,11 @@ def rated_entries(results: DataFrame, races: DataFrame) -> DataFrame:
         F.col("driverId").isNotNull() & F.col("positionOrder").isNotNull()
     )
     entries = entries.dropDuplicates(["resultId"])
-    entries = lookup_join(entries, races.select("raceId", F.col("year").alias("season"), "date"), "raceId")
+    entries = lookup_join(
+        entries, races.select("raceId", F.col("year").alias("season"), "date"), "raceId", skew_source=results
+    )
     field = entries.groupBy("raceId").agg(F.count(F.lit(1)).alias("starters"))
-    entries = lookup_join(entries, field, "raceId")
+    entries = entries.join(field, "raceId")
     return entries.where(F.col("starters") > 1)
 
 

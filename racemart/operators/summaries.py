@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racemart.functions.sql import with_marts
-from racemart.operators.joins import lookup_join
 from racemart.operators.marts import GP_RESULTS_SQL
 
 
@@ -46,7 +45,9 @@ def rank_by_total(totals: DataFrame, group: str, total: str, rank_alias: str) ->
     levels = totals.groupBy(group, total).agg(F.count(F.lit(1)).alias("__n"))
     ahead = Window.partitionBy(group).orderBy(F.col(total).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = levels.select(group, total, (F.coalesce(F.sum("__n").over(ahead), F.lit(0)) + 1).cast("int").alias(rank_alias))
-    return lookup_join(totals, ranks, [group, total])
+    # One rank per distinct (group, total): a small aggregate that adaptive
+    # execution broadcasts.
+    return totals.join(ranks, [group, total])
 
 
 def season_standings(gp: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def entry_features(results: DataFrame, races: DataFrame, constructors: DataFrame
         .select("resultId", "raceId", "driverId", "constructorId", "grid", "points")
         .dropDuplicates(["resultId"])
     )
-    entries = lookup_join(entries, races.select("raceId", F.col("year").alias("season")), "raceId")
+    entries = lookup_join(entries, races.select("raceId", F.col("year").alias("season")), "raceId", skew_source=results)
     entries = lookup_join(
         entries, constructors.select("constructorId", F.col("constructorRef").alias("constructor")), "constructorId"
     )
@@ -57,9 +57,10 @@ def entry_features(results: DataFrame, races: DataFrame, constructors: DataFrame
         "constructor", "season", F.col("prior_scoring").alias("team_prior_scoring_share")
     )
     field = entries.groupBy("raceId").agg(F.count(F.lit(1)).cast("double").alias("field_size"))
-    featured = lookup_join(entries, history, ["driverId", "season"])
-    featured = lookup_join(featured, team, ["constructor", "season"])
-    featured = lookup_join(featured, field, "raceId")
+    # Per-season histories and field sizes are aggregates of these entries;
+    # they are joined plainly and adaptive execution sizes them at run time.
+    featured = entries.join(history, ["driverId", "season"]).join(team, ["constructor", "season"])
+    featured = featured.join(field, "raceId")
     return (
         featured.withColumn("label", (F.col("points") > 0).cast("double"))
         .withColumn("pit_lane", (F.col("grid") == 0).cast("double"))
