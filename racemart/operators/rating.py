@@ -42,8 +42,8 @@ def rated_entries(results: DataFrame, races: DataFrame) -> DataFrame:
     return entries.where(F.col("starters") > 1)
 
 
-def season_changes(entries: DataFrame, ratings: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
-    """``(driverId, change, races)`` for one season's entries against current ratings."""
+def entry_changes(entries: DataFrame, ratings: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
+    """``(driverId, delta)``: each entry's rating change against the current ratings."""
     rated = entries.join(ratings, "driverId", "left").withColumn(
         "r", F.coalesce(F.col("rating"), F.lit(INITIAL_RATING))
     )
@@ -53,9 +53,7 @@ def season_changes(entries: DataFrame, ratings: DataFrame, k_factor: float = K_F
     )
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), (F.col("others_mean") - F.col("r")) / 400.0))
     actual = F.greatest(F.lit(0.0), (F.col("n") - F.col("positionOrder")) / (F.col("n") - 1))
-    return scored.groupBy("driverId").agg(
-        (F.lit(k_factor) * F.sum(actual - expected)).alias("change"), F.count(F.lit(1)).alias("races")
-    )
+    return scored.select("driverId", (F.lit(k_factor) * (actual - expected)).alias("delta"))
 
 
 def driver_ratings(results: DataFrame, races: DataFrame, k_factor: float = K_FACTOR) -> DataFrame:
@@ -65,14 +63,15 @@ def driver_ratings(results: DataFrame, races: DataFrame, k_factor: float = K_FAC
     seasons = [r.season for r in entries.select("season").distinct().orderBy("season").collect()]
     ratings = spark.createDataFrame([], "driverId BIGINT, rating DOUBLE, races BIGINT, last_season INT")
     for season in seasons:
-        changes = season_changes(entries.where(F.col("season") == season), ratings.select("driverId", "rating"), k_factor)
-        # The season's changes are added to the standing ratings with one
-        # aggregation over a union (not an outer join), so each round shuffles once.
+        changes = entry_changes(entries.where(F.col("season") == season), ratings.select("driverId", "rating"), k_factor)
+        # Each entry's change is added to the standing ratings by one
+        # aggregation over a union (not an outer join), so each round shuffles
+        # once on driverId after the per-race field sums.
         standing = ratings.select(
             "driverId", F.col("rating").alias("base"), F.lit(0.0).alias("delta"), "races", "last_season"
         )
         moved = changes.select(
-            "driverId", F.lit(None).cast("double").alias("base"), F.col("change").alias("delta"), "races",
+            "driverId", F.lit(None).cast("double").alias("base"), "delta", F.lit(1).cast("long").alias("races"),
             F.lit(season).alias("last_season"),
         )
         ratings = (
