@@ -3,7 +3,7 @@
 Each job takes a SparkSession and the folder holding the raw tables as
 ``<folder>/<name>.parquet`` and returns a DataFrame; nothing runs until the
 caller acts on it (apart from small size checks that pick join strategies).
-``python -m racemart <job> <folder>`` runs one and prints its first rows.
+``python -m racemart show <job> <folder>`` runs one and prints its first rows.
 
 Jobs that need a parameter (a driver, a constructor, a nationality) or a place
 to write (a staging folder, a database) live in ``plans`` and ``sources`` and
