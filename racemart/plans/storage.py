@@ -127,14 +127,21 @@ def load_sorted(spark: SparkSession, rows: DataFrame, table: str, schema: T.Stru
 def truncate_and_load(spark: SparkSession, staged: DataFrame, table: str, keys: list[str] | None = None) -> None:
     """Replace every row of the existing ``table`` with ``staged``, stored sorted.
 
-    Columns are matched by name.  Reading the staged rows happens before the
-    table is touched, so unreadable staging leaves the old rows in place.
+    Columns are matched by name.  The rows go into a copy of the table's
+    definition (``CREATE TABLE ... LIKE``) that is swapped in only after the
+    load succeeded, so staging that cannot be read, or fails half-way, leaves
+    the old rows in place.
     """
     columns = spark.table(table).columns
     rows = by_name(staged, columns)
     if keys:
         rows = sort_for_storage(rows, keys)
-    rows.write.insertInto(table, overwrite=True)
+
+    def write(side: str) -> None:
+        spark.sql(f"CREATE TABLE {side} LIKE {table}")
+        rows.write.insertInto(side)
+
+    swap_in(spark, table, write)
 
 
 def write_bucketed(

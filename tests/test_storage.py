@@ -178,3 +178,24 @@ def test_command_line_exits_with_status_one_on_error(scratch):
     )
     assert done.returncode == 1
     assert "racemart:" in done.stderr
+
+
+def test_truncate_and_load_keeps_old_rows_when_staging_breaks(spark, sf001, scratch, database):
+    storage.recreate_mart_tables(spark, database)
+    table = storage.qualified(database, "gp_results")
+    gp = jobs.gp_results(spark, sf001)
+    storage.truncate_and_load(spark, gp, table)
+    before = bag(spark.table(table))
+    # A made-up staged folder whose only file is not Parquet at all.
+    broken = os.path.join(scratch, "broken-staging-" + uuid.uuid4().hex[:6])
+    gp.limit(10).write.parquet(broken)
+    for name in os.listdir(broken):
+        if name.endswith(".parquet"):
+            with open(os.path.join(broken, name), "wb") as handle:
+                handle.write(b"not parquet")
+    staged = spark.read.schema(gp.schema).parquet(broken)
+    with pytest.raises(Exception):
+        storage.truncate_and_load(spark, staged, table)
+    assert bag(spark.table(table)) == before
+    varchar = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE {table}").collect()}
+    assert varchar["driver"].lower() in ("varchar(255)", "string")
