@@ -102,6 +102,10 @@ def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.driver_career_summary(gp_results(spark, folder))
 
 
+def constructor_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.constructor_career_summary(gp_results(spark, folder))
+
+
 def season_standings(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.season_standings(gp_results(spark, folder))
 

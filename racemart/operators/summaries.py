@@ -35,6 +35,21 @@ def driver_career_summary(gp: DataFrame) -> DataFrame:
     )
 
 
+def constructor_career_summary(gp: DataFrame) -> DataFrame:
+    """One line per constructor: seasons, results, wins, podiums, points, best finish, drivers."""
+    return gp.groupBy("constructor").agg(
+        F.count_distinct("season").alias("seasons"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"),
+        F.count(F.lit(1)).alias("results"),
+        _count_where(F.col("pos_num") == 1).alias("wins"),
+        _count_where(F.col("pos_num") <= 3).alias("podiums"),
+        F.sum("points").alias("total_points"),
+        F.min("pos_num").alias("best_pos"),
+        F.count_distinct("driver").alias("drivers"),
+    )
+
+
 def rank_by_total(totals: DataFrame, group: str, total: str, rank_alias: str) -> DataFrame:
     """``1 + number of rows of the same group with a strictly larger total``.
 
@@ -144,6 +159,15 @@ FROM gp_results GROUP BY driver""",
     _MART,
 )
 
+CONSTRUCTOR_CAREER_SUMMARY_SQL = with_marts(
+    """SELECT constructor, count(DISTINCT season) AS seasons, min(season) AS first_season,
+       max(season) AS last_season, count(*) AS results,
+       count(*) FILTER (WHERE pos_num = 1) AS wins, count(*) FILTER (WHERE pos_num <= 3) AS podiums,
+       sum(points) AS total_points, min(pos_num) AS best_pos, count(DISTINCT driver) AS drivers
+FROM gp_results GROUP BY constructor""",
+    _MART,
+)
+
 SEASON_STANDINGS_SQL = with_marts(
     """SELECT season, driver, total_points,
        CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC) AS INTEGER) AS place

@@ -51,6 +51,7 @@ PLAIN = {
     "lap_time_consistency": (jobs.lap_time_consistency, laps.LAP_TIME_CONSISTENCY_SQL),
     "teammate_components": (jobs.teammate_components, graph.TEAMMATE_COMPONENTS_SQL),
     "constructor_standings": (jobs.constructor_standings, summaries.CONSTRUCTOR_STANDINGS_SQL),
+    "constructor_career_summary": (jobs.constructor_career_summary, summaries.CONSTRUCTOR_CAREER_SUMMARY_SQL),
     "dropped_laps_quarantine": (jobs.dropped_laps_quarantine, quality.DROPPED_LAPS_QUARANTINE_SQL),
     "lap_time_mismatches": (jobs.lap_time_mismatches, laps.LAP_TIME_MISMATCHES_SQL),
 }
