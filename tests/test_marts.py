@@ -123,3 +123,36 @@ def test_sliced_marts_equal_slices_of_the_mart(raw, gp):
     assert rows(reports.nation_mart(raw, "Irish")) == rows(gp.where("driver_nation = 'Irish'"))
     assert rows(reports.constructor_mart(raw, "bolt")) == rows(gp.where("constructor = 'bolt'"))
     assert reports.driver_mart(raw, "nobody").count() == 0
+
+
+def brute_force_histogram(pairs):
+    """Equal-width bins over the distinct values, the last bin closed, in plain Python."""
+    present = [(x, p) for x, p in pairs if x is not None]
+    if not present:
+        return {}
+    lo, hi = min(x for x, _ in present), max(x for x, _ in present)
+    n = len({x for x, _ in present})
+    totals = {}
+    for x, p in present:
+        b = 0 if hi == lo else min((x - lo) * n // (hi - lo), n - 1)
+        totals[b] = totals.get(b, 0.0) + p
+    return {b: (lo + b * (hi - lo) / n, lo + (b + 1) * (hi - lo) / n, t) for b, t in totals.items()}
+
+
+def test_histogram_matches_brute_force_on_generated_seasons(spark):
+    import random
+
+    rng = random.Random(11)
+    for case in range(12):
+        # Made-up (season, points) rows with gaps, repeats and NULL seasons.
+        size = rng.choice([1, 2, 5, 30])
+        pairs = [
+            (None if rng.random() < 0.1 else rng.choice([1950, 1951, 1960, 1999, 2000, 2026, 2026]), rng.choice([0.0, 0.5, 1.0, 10.0]))
+            for _ in range(size)
+        ]
+        df = spark.createDataFrame(pairs, "season INT, points DOUBLE")
+        got = {r.bin: (r.bin_start, r.bin_end, r.total_points) for r in analytics.histogram(df, "season", "points").collect()}
+        want = brute_force_histogram(pairs)
+        assert set(got) == set(want), case
+        for b, (start, end, total) in want.items():
+            assert got[b] == pytest.approx((start, end, total)), case
