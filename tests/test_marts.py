@@ -156,3 +156,20 @@ def test_histogram_matches_brute_force_on_generated_seasons(spark):
         assert set(got) == set(want), case
         for b, (start, end, total) in want.items():
             assert got[b] == pytest.approx((start, end, total)), case
+
+
+def test_rank_by_total_shares_places_on_ties(spark):
+    import random
+
+    from racemart.operators.summaries import rank_by_total
+
+    rng = random.Random(5)
+    # Made-up season totals with many ties, including a NULL season group.
+    rows = [(rng.choice([2001, 2002, None]), f"d{i}", float(rng.choice([0, 0, 1, 4.5, 10, 25]))) for i in range(60)]
+    df = spark.createDataFrame(rows, "season INT, driver STRING, total_points DOUBLE").where("season IS NOT NULL")
+    got = {(r.season, r.driver): r.place for r in rank_by_total(df, "season", "total_points", "place").collect()}
+    for season, driver, total in rows:
+        if season is None:
+            continue
+        ahead = sum(1 for s, _, t in rows if s == season and t > total)
+        assert got[(season, driver)] == 1 + ahead
