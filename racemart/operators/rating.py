@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racemart.operators.joins import lookup_join
+from racemart.schemas import INT, LONG, check_columns
 from racemart.session import materialize
 
 INITIAL_RATING = 1500.0
@@ -30,6 +31,7 @@ K_FACTOR = 32.0
 
 def rated_entries(results: DataFrame, races: DataFrame) -> DataFrame:
     """One row per distinct result of a known race with at least two starters."""
+    check_columns(results, {"resultId": LONG, "positionOrder": INT}, "results")
     entries = results.select("resultId", "raceId", "driverId", "positionOrder").where(
         F.col("driverId").isNotNull() & F.col("positionOrder").isNotNull()
     )

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racemart.operators.joins import lookup_join
+from racemart.schemas import INT, LONG, check_columns
 
 # Share of seasons (the latest ones) held out for evaluation.
 HOLDOUT_SHARE = 0.2
@@ -43,6 +44,7 @@ NUMERIC_FEATURES = [
 
 def entry_features(results: DataFrame, races: DataFrame, constructors: DataFrame) -> DataFrame:
     """One row per distinct result of a known race and constructor, with features and label."""
+    check_columns(results, {"resultId": LONG, "grid": INT}, "results")
     entries = (
         results.where(F.col("driverId").isNotNull())
         .select("resultId", "raceId", "driverId", "constructorId", "grid", "points")

@@ -158,3 +158,14 @@ def test_components_on_long_made_up_chain(spark):
     got = {r.driver: (r.component, r.size) for r in graph.teammate_components(gp).collect()}
     assert got["z1"] == ("z1", 1)
     assert {v for k, v in got.items() if k != "z1"} == {("d001", n)}
+
+
+def test_rating_and_model_name_missing_result_columns(spark, sf001):
+    from racemart.plans.model import entry_features
+    from racemart.schemas import SchemaError
+
+    raw = jobs.raw_tables(spark, sf001)
+    with pytest.raises(SchemaError, match="positionOrder"):
+        rating.rated_entries(raw.results.drop("positionOrder"), raw.races)
+    with pytest.raises(SchemaError, match="grid"):
+        entry_features(raw.results.drop("grid"), raw.races, raw.constructors)
