@@ -4,6 +4,7 @@
     python -m racemart full-refresh <raw_folder> <staging_folder> <database> [--location PATH]
     python -m racemart stage <raw_folder> <staging_folder>
     python -m racemart load <staging_folder> <database>
+    python -m racemart refresh-seasons <raw_folder> <table> <season> [<season> ...]
     python -m racemart jdbc-scan <url> <table> [--user U] [--password-env VAR] [--split COL --partitions N]
 
 Passwords are read from the environment variable named by ``--password-env``,
@@ -45,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("load")
     load.add_argument("staging")
     load.add_argument("database")
+    seasons = sub.add_parser("refresh-seasons")
+    seasons.add_argument("raw_folder")
+    seasons.add_argument("table")
+    seasons.add_argument("seasons", nargs="+", type=int)
     scan = sub.add_parser("jdbc-scan")
     scan.add_argument("url")
     scan.add_argument("table")
@@ -77,6 +82,14 @@ def main(argv: list[str] | None = None) -> int:
 
             storage.ensure_database(spark, args.database)
             refresh.load_warehouse(spark, args.staging, args.database).show()
+        elif args.command == "refresh-seasons":
+            from racemart.plans import refresh
+            from racemart.sources.raw import read_raw_tables
+
+            if not spark.catalog.tableExists(args.table):
+                refresh.create_season_table(spark, args.table)
+            raw = read_raw_tables(spark, args.raw_folder)
+            refresh.season_overwrite_refresh(spark, raw, args.table, args.seasons).groupBy("season").count().show()
         elif args.command == "jdbc-scan":
             from racemart.schemas import RAW_REQUIRED
             from racemart.sources.jdbc import read_jdbc
