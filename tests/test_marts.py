@@ -173,3 +173,11 @@ def test_rank_by_total_shares_places_on_ties(spark):
             continue
         ahead = sum(1 for s, _, t in rows if s == season and t > total)
         assert got[(season, driver)] == 1 + ahead
+
+
+def test_rounded_share_rounds_half_up_and_guards_zero(spark):
+    from racemart.functions.numeric import rounded_share
+
+    df = spark.createDataFrame([(1, 128), (1, 3), (2, 3), (0, 0), (5, 5)], "part BIGINT, whole BIGINT")
+    got = [r[0] for r in df.select(rounded_share(F.col("part"), F.col("whole"))).collect()]
+    assert got == [0.007813, 0.333333, 0.666667, None, 1.0]
