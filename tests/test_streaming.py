@@ -6,6 +6,8 @@ import os
 import shutil
 import uuid
 
+from pyspark.sql import functions as F
+
 from racemart import jobs
 from racemart.operators import marts, summaries
 from racemart.schemas import GP_RESULTS
@@ -59,3 +61,28 @@ def test_points_stream_equals_batch_totals(spark, sf001, scratch):
         streams.stream_points_by_driver_season(spark, landing, raw, table, checkpoint).awaitTermination()
     expected = summaries.points_by_driver_season(marts.gp_results(raw))
     assert normalized(spark.table(table).collect()) == normalized(expected.collect())
+
+
+def test_lap_stream_and_best_lap_stream_match_batch(spark, sf001, scratch):
+    from racemart.operators import laps as lap_ops
+    from racemart.schemas import CIRCUITS_LAPS
+
+    folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:6])
+    landing = os.path.join(folder, "landing")
+    raw = jobs.raw_tables(spark, sf001)
+    mart_table = "stream_laps_" + uuid.uuid4().hex[:6]
+    best_table = "stream_best_" + uuid.uuid4().hex[:6]
+    for wave in arrive_in_waves(spark, raw.lap_times, folder):
+        move_into(wave, landing)
+        streams.stream_laps_to_circuits_laps(
+            spark, landing, raw, mart_table, os.path.join(folder, "ckpt-mart"), os.path.join(folder, "rejects")
+        ).awaitTermination()
+        streams.stream_best_lap_by_circuit(spark, landing, raw, best_table, os.path.join(folder, "ckpt-best")).awaitTermination()
+    batch = marts.circuits_laps(raw)
+    stored = streams.read_mart_table(spark, mart_table, CIRCUITS_LAPS)
+    assert normalized(stored.collect()) == normalized(batch.collect())
+    best = batch.groupBy("circuit").agg(F.min("time_ms").alias("best_ms"), F.count(F.lit(1)).alias("laps"))
+    assert normalized(spark.table(best_table).collect()) == normalized(best.collect())
+    # The record holders all set the streamed best lap.
+    record = {r.circuit: r.best_ms for r in lap_ops.circuit_lap_record(batch).collect()}
+    assert record == {r.circuit: r.best_ms for r in spark.table(best_table).collect()}
