@@ -8,8 +8,7 @@ alternating minimum aggregations (each team takes the smallest label of its
 drivers, each driver the smallest label of its teams), with a shortcut step
 that replaces each label by that label's own label, until no label changes.
 Every step is a join plus a partial aggregation, so no team or driver is ever
-collected as a group, and the number of rounds is bounded by the diameter of
-the network.  Labels are written to the shared checkpoint folder every round,
+collected as a group, and rounds go on until the labels settle.  Labels are written to the shared checkpoint folder every round,
 which keeps the lineage short and makes a lost executor cheap.
 """
 
@@ -19,10 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from racemart.operators.marts import GP_RESULTS_SQL
-from racemart.session import materialize
-
-# Safety stop; the labels of a network of diameter d settle in about d / 2 rounds.
-MAX_ROUNDS = 200
+from racemart.session import discard, materialize
 
 
 def teammate_edges(gp: DataFrame) -> DataFrame:
@@ -34,18 +30,19 @@ def teammate_edges(gp: DataFrame) -> DataFrame:
     )
 
 
-def min_label_components(edges: DataFrame, vertex: str, group: list[str], max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def min_label_components(edges: DataFrame, vertex: str, group: list[str]) -> DataFrame:
     """``(vertex, component)``: the smallest vertex value reachable through shared groups.
 
     Each round propagates labels through the groups (vertex -> group minimum ->
     vertex minimum) and then shortcuts every label to its own label (a label is
     always a vertex of the same component and never larger), which shortens
-    long chains geometrically.  Rounds stop when no label changes.
+    long chains geometrically.  Rounds go on until no label changes, however long the
+    chains are.
     """
     edges = materialize(edges, "components-edges")
     labels = materialize(edges.select(vertex).distinct().withColumn("label", F.col(vertex)), "components-labels")
-    for _ in range(max_rounds):
-        group_labels = edges.join(labels, vertex).groupBy(*group).agg(F.min("label").alias("group_label"))
+    while True:
+        group_labels = edges.join(labels.select(vertex, "label"), vertex).groupBy(*group).agg(F.min("label").alias("group_label"))
         offered = edges.join(group_labels, group).groupBy(vertex).agg(F.min("group_label").alias("offered"))
         propagated = labels.join(offered, vertex, "left").select(
             vertex, F.least("label", F.coalesce("offered", "label")).alias("label"), F.col("label").alias("__old")
@@ -58,15 +55,16 @@ def min_label_components(edges: DataFrame, vertex: str, group: list[str], max_ro
         )
         updated = materialize(updated, "components-labels")
         moved = updated.where(F.col("label") < F.col("__old")).limit(1).count()
-        labels = updated.drop("__old")
+        discard(labels)
+        labels = updated
         if moved == 0:
-            break
-    return labels.withColumnRenamed("label", "component")
+            discard(edges)
+            return labels.select(vertex, F.col("label").alias("component"))
 
 
-def teammate_components(gp: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def teammate_components(gp: DataFrame) -> DataFrame:
     """One row per driver: its component (smallest driver handle) and the component's size."""
-    components = min_label_components(teammate_edges(gp), "driver", ["constructor", "season"], max_rounds)
+    components = min_label_components(teammate_edges(gp), "driver", ["constructor", "season"])
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select("driver", "component", "size")
 

@@ -8,6 +8,8 @@ use to cut lineage.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,19 +35,20 @@ def tune(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Iterative jobs checkpoint there so that a lost executor never forces a
+    Iterative jobs write there so that a lost executor never forces a
     recomputation of the whole lineage.  The folder must be on storage every
-    executor can reach; it is never invented here.
+    executor can reach.  Only a session that runs in one process may leave it
+    unset; it then gets a new temporary folder.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if not folder:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        folder = tempfile.mkdtemp(prefix="checkpoints-", dir="/tmp")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     return folder
 
 
@@ -54,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """Path of a folder under the checkpoint folder that no other run uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/racemart-{name}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -61,8 +69,21 @@ def materialize(df: DataFrame, name: str, partition_by: str | None = None) -> Da
     the returned DataFrame starts a fresh lineage at the stored files, so a
     lost executor re-reads files instead of recomputing earlier rounds.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/racemart-{name}-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(path)
-    return spark.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[id(stored)] = (stored, path)
+    return stored
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the files behind a DataFrame that ``materialize`` returned and nothing reads any more."""
+    _, path = _stored.pop(id(df), (None, None))
+    if path:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+# What ``materialize`` has written in this process: id -> (the DataFrame, its folder).
+_stored: dict[int, tuple[DataFrame, str]] = {}
