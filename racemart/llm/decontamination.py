@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -74,19 +75,53 @@ def stretches(hits: list[tuple[int, int]], size: int, total: int) -> Iterator[tu
     yield start, end
 
 
-def find(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``(doc_id, item_id, score, first_word, last_word)``: each stretch of a document that copies a test item."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+@dataclass(frozen=True)
+class ItemIndex:
+    """One block of test items: ids and words, and the ``(item, place)`` that each seed stands for."""
+
+    items: list[tuple[int, list[str]]]
+    seeds: dict[tuple[str, ...], list[tuple[int, int]]]
+    least_score: float
+
+    def copies(self, text: str) -> Iterator[tuple[int, float, int, int]]:
+        """``(item_id, score, first_word, last_word)`` of each stretch of a text that copies an item."""
+        words = words_of(text)
+        hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for at, gram in enumerate(grams(words)):
+            for item, place in self.seeds.get(gram, ()):
+                hits[item].append((at, place))
+        for item, places in hits.items():
+            item_id, item_words = self.items[item]
+            code = {word: i for i, word in enumerate(dict.fromkeys(item_words))}
+            wanted = np.array([code[word] for word in item_words])
+            most = MATCH * len(item_words)
+            for start, end in stretches(places, len(item_words), len(words)):
+                score, last = align(wanted, np.array([code.get(word, -1) for word in words[start:end]]))
+                if score >= self.least_score * most:
+                    yield item_id, score / most, start, start + last
+
+
+def indexes(docs: DataFrame, items: DataFrame, least_score: float) -> Iterator[ItemIndex]:
+    """The test items in blocks, seeds chosen by how often ``docs`` hold them."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
-    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block) for block in range(blocks)]
-    return reduce(DataFrame.unionAll, (find_block(docs, part, least_score) for part in parts))
-
-
-def find_block(docs: DataFrame, items: DataFrame, least_score: float) -> DataFrame:
-    """``find`` for one block of test items."""
-    known = [(row["item_id"], words_of(row["text"])) for row in items.collect()]
-    number = {gram: i for i, gram in enumerate({gram for _, words in known for gram in grams(words)})}
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        known = [(row["item_id"], words_of(row["text"])) for row in part.collect()]
+        often = gram_counts(docs, {gram for _, words in known for gram in grams(words)})
+        seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
+        for item, (_, words) in enumerate(known):
+            own = [often.get(gram, 0) for gram in grams(words)]
+            for place, gram in enumerate(grams(words)):
+                if 0 < own[place] <= np.median(own):
+                    seeds[gram].append((item, place))
+        yield ItemIndex(known, dict(seeds), least_score)
+
+
+def gram_counts(docs: DataFrame, wanted: set[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """How often each of the ``wanted`` n-grams occurs in all documents."""
+    names = list(wanted)
+    number = {gram: i for i, gram in enumerate(names)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -96,36 +131,35 @@ def find_block(docs: DataFrame, items: DataFrame, least_score: float) -> DataFra
         columns = [pa.array([number[gram] for gram in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).collect()
-    often = {row["gram"]: row["n"] for row in counted}
-    seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
-    for item, (_, words) in enumerate(known):
-        own = [often.get(number[gram], 0) for gram in grams(words)]
-        for place, gram in enumerate(grams(words)):
-            if own[place] <= np.median(own) and own[place]:
-                seeds[gram].append((item, place))
-    seeds = dict(seeds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_steps(batches, "text"):
-            rows: list[tuple] = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")):
-                words = words_of(text)
-                hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
-                for at, gram in enumerate(grams(words)):
-                    if gram in seeds:
-                        for item, place in seeds[gram]:
-                            hits[item].append((at, place))
-                for item, places in hits.items():
-                    item_id, item_words = known[item]
-                    code = {word: i for i, word in enumerate(dict.fromkeys(item_words))}
-                    wanted = np.array([code[word] for word in item_words])
-                    for start, end in stretches(places, len(item_words), len(words)):
-                        score, last = align(wanted, np.array([code.get(word, -1) for word in words[start:end]]))
-                        if score >= least_score * MATCH * len(item_words):
-                            rows.append((doc, item_id, score / (MATCH * len(item_words)), start, start + last))
-            if rows:
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "item_id", "score", "first_word", "last_word"])
-
-    return docs.mapInArrow(run, FOUND)
+    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return {names[row["gram"]]: row["n"] for row in counted.collect()}
+
+
+def find(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``(doc_id, item_id, score, first_word, last_word)``: each stretch of a document that copies a test item."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def search(index: ItemIndex) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_steps(batches, "text"):
+                rows = [(doc, *copy) for doc, text in zip(batch.column("doc_id").to_pylist(), texts(batch, "text")) for copy in index.copies(text)]
+                if rows:
+                    kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.int64())
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "item_id", "score", "first_word", "last_word"])
+
+        return docs.mapInArrow(run, FOUND)
+
+    return reduce(DataFrame.unionAll, map(search, indexes(docs, items, least_score)))
+
+
+def drop_copies(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose texts hold no copy of a test item."""
+
+    def without(rest: DataFrame, index: ItemIndex) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_steps(batches, "text"):
+                yield batch.filter(pa.array([next(index.copies(text), None) is None for text in texts(batch, "text")]))
+
+        return rest.mapInArrow(run, docs.schema)
+
+    return reduce(without, indexes(docs, items, least_score), docs)

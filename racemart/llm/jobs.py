@@ -29,8 +29,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, folder: str, classifier: ModuleType, label: str, folds: int, fold: int) -> DataFrame:
-    docs = table(spark, folder, "documents")
-    model = classifier.train(training_rows(docs, table(spark, folder, "labels"), label, folds, fold))
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = classifier.train(training_rows(docs, labels.where(~held_out("doc_id", folds, fold)), label))
     return classifier.score(docs, model).select(
         "doc_id",
         held_out("doc_id", folds, fold).alias("held_out"),

@@ -15,15 +15,12 @@ def held_out(id_column: str, folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int, limit: int = MAX_LABELLED) -> DataFrame:
-    """``(text, label)`` of labelled documents outside the held-out fold, about ``limit`` rows at most.
+def training_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int = MAX_LABELLED) -> DataFrame:
+    """``(text, label)`` of labelled documents, about ``limit`` rows at most.
 
     Rows without a label of 0 or 1 are left out; a null text counts as empty.
     """
-    known = (
-        labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label"))
-        .where(F.col("label").isin(0, 1) & ~held_out("doc_id", folds, fold))
-    )
+    known = labels.select(F.col("doc_id"), F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
     share = min(1.0, limit / max(1, known.count()))
     taken = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(_STEPS)) < int(share * _STEPS))
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(taken, "doc_id").select("text", "label")

@@ -18,8 +18,8 @@ rows leave a task.
 Defined results: vectors that are null, empty, zero or hold a null or non-finite
 component neither search nor are found; vectors of another length are never
 neighbours; equal distances go to the smaller id; with fewer than k candidates a
-query gets all of them; repeated rows with the same id count as one vector's copies and
-never match each other.
+query gets all of them; rows without an id take no part; rows with the same id never match
+each other, are each found by others, and ask once, with the smallest of their vectors.
 """
 
 from __future__ import annotations
@@ -111,7 +111,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, recall: float =
 
     Both inputs have ``(vec_id, embedding)``; the score is the Euclidean distance.
     """
-    vectors, queries = (rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")).where(usable(F.col("embedding"))) for rows in (vectors, queries))
+    vectors, queries = (
+        rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
+        .where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+        for rows in (vectors, queries)
+    )
+    queries = queries.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -62,16 +62,15 @@ def text_fingerprint(text: str, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, bits)``: the fingerprint of each document's whole text as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    """``(doc_id, key, bits)``: the fingerprint of each document's whole text as a signed long; ``docs`` has ``(doc_id, key, text)``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_steps(batches, "text"):
             bits = pa.array((text_fingerprint(text, shingle) for text in texts(batch, "text")), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), bits], ["doc_id", "key", "bits"])
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, bits long")
+    return docs.mapInArrow(run, "doc_id long, key long, bits long")
 
 
 def ring(max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,14 +165,29 @@ def fingerprint_links(distinct: DataFrame, max_bits: int, part_rows: int = PART_
     return spread.mapInArrow(run, "bits long, star long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint, component_id)`` for each document; see the module's notes."""
-    marked = materialize(fingerprints(docs, shingle, id_column, text_column), "fingerprints")
+def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``(doc_id, key, bits, component, component_id)``; ``component`` tells groups apart even where ids repeat."""
+    marked = materialize(fingerprints(docs, shingle), "fingerprints")
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id"))
     groups = min_label_components(fingerprint_links(distinct, max_bits), "bits", ["star"])
     labelled = distinct.join(groups, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    component_of = labelled.join(smallest, "component").select("bits", "component_id")
-    return marked.join(component_of, "bits").select(
-        "doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id"
-    )
+    return marked.join(labelled.join(smallest, "component").select("bits", "component", "component_id"), "bits")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(doc_id, fingerprint, component_id)`` for each document; see the module's notes."""
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("key"), F.col(text_column).alias("text"))
+    return grouped(rows, shingle, max_bits).select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, shingle: int = 3, max_bits: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the smallest id's, one without id only where no other has one.
+
+    Rows that repeat an id and a text count as one; any of them stays.
+    """
+    key = F.xxhash64(F.col(id_column), F.col(text_column))
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), key.alias("key"), F.col(text_column).alias("text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("__key")
+    kept = materialize(grouped(rows, shingle, max_bits).groupBy("component").agg(first).select("__key"), "kept")
+    return docs.withColumn("__key", key).join(kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")

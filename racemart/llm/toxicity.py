@@ -153,15 +153,28 @@ def train(rows: DataFrame, size: int = VOCABULARY) -> ToxicityModel:
     return ToxicityModel(bias, {name: float(w) for name, w in zip(names, weights) if abs(w) > 1e-6})
 
 
+def scores(batch: pa.RecordBatch, column: str, model: ToxicityModel) -> np.ndarray:
+    weights = model.weights
+    margins = [sum(weights.get(name, 0.0) for name in word_features(text_words(text))) for text in texts(batch, column)]
+    return 1 / (1 + np.exp(-np.clip(model.bias + np.array(margins), -30, 30)))
+
+
 def score(docs: DataFrame, model: ToxicityModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(doc_id, score)``: the chance that each whole text is toxic."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = model.weights
         for batch in text_steps(batches, "text"):
-            margins = [sum(weights.get(name, 0.0) for name in word_features(text_words(text))) for text in texts(batch, "text")]
-            chance = 1 / (1 + np.exp(-np.clip(model.bias + np.array(margins), -30, 30)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores(batch, "text", model), pa.float64())], ["doc_id", "score"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(run, "doc_id long, score double")
+
+
+def reject(docs: DataFrame, model: ToxicityModel, threshold: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose whole text scores below ``threshold``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_steps(batches, text_column):
+            yield batch.filter(pa.array(scores(batch, text_column, model) < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
