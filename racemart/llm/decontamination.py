@@ -1,8 +1,8 @@
 """Benchmark passages in training documents: rare n-gram seeds, then Smith-Waterman alignment.
 
-The word n-grams of the test items are counted over all documents.  The rarer
-half of each item's n-grams, by those counts, are its seeds; the bound is relative,
-so an item always has seeds, however often its text was copied.  A seed joins a
+The word n-grams of the test items are counted over all documents.  Of each
+item's n-grams that occur at all, the rarer half are its seeds; the bound is relative,
+so an item with any trace has seeds, however often its text was copied.  A seed joins a
 stretch of a document to an item, and a local alignment of the stretch's words
 with the item's scores exact, edited and paraphrased copies alike.
 
@@ -111,9 +111,10 @@ def indexes(docs: DataFrame, items: DataFrame, least_score: float) -> Iterator[I
         often = gram_counts(docs, {gram for _, words in known for gram in grams(words)})
         seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for item, (_, words) in enumerate(known):
-            own = [often.get(gram, 0) for gram in grams(words)]
-            for place, gram in enumerate(grams(words)):
-                if 0 < own[place] <= np.median(own):
+            present = [(place, gram) for place, gram in enumerate(grams(words)) if gram in often]
+            usual = np.median([often[gram] for _, gram in present]) if present else 0
+            for place, gram in present:
+                if often[gram] <= usual:
                     seeds[gram].append((item, place))
         yield ItemIndex(known, dict(seeds), least_score)
 

@@ -34,6 +34,8 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_RATIO = 12.0
 # Documents that ordinary identifiers are sampled from, about.
 IDENTIFIER_DOCUMENTS = 2_000
+# Pairs that what is known of single characters counts for.
+PRIOR = 20.0
 
 # The codes of the candidates' characters, "+" to "z".
 _FIRST, _SIZE = 43, 80
@@ -73,20 +75,26 @@ def log_ratios(samples: DataFrame) -> list[float] | None:
         return None
     chance = {}
     for kind, pairs_seen in seen.items():
-        after = [sum(n for (a, _), n in pairs_seen.items() if a == first) for first in range(_SIZE)]
-        chance[kind] = [math.log((pairs_seen.get((a, b), 0) + 0.5) / (after[a] + 0.5 * _SIZE)) for a in range(_SIZE) for b in range(_SIZE)]
+        after, of = [0] * _SIZE, [0.5] * _SIZE
+        for (a, b), n in pairs_seen.items():
+            after[a] += n
+            of[b] += n
+        # After rarely seen characters, how common the next one is decides.
+        usual = [PRIOR * n / sum(of) for n in of]
+        chance[kind] = [math.log((pairs_seen.get((a, b), 0) + usual[b]) / (after[a] + PRIOR)) for a in range(_SIZE) for b in range(_SIZE)]
     return [random - ordinary for random, ordinary in zip(chance[True], chance[False])]
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``(value, is_secret)``: what the fixed patterns find in all documents, and words of a sample of documents."""
+    """``(value, is_secret)``: what the fixed patterns find in all documents, and words of a sample of the other documents."""
     text = F.coalesce(F.col("text"), F.lit(""))
     pattern, group, least = PATTERNS["assign"]
     found = F.concat(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.regexp_extract_all(text, F.lit(PATTERNS["access"][0]), F.lit(0)))
-    secret = docs.where(text.rlike(f"{pattern}|{PATTERNS['access'][0]}")).select(F.explode(found).alias("value")).where(F.length("value") >= 20)
+    suspect = text.rlike("|".join(pattern for pattern, _, _ in PATTERNS.values()))
+    secret = docs.where(suspect).select(F.explode(found).alias("value")).where(F.length("value") >= 20)
     share = min(1.0, IDENTIFIER_DOCUMENTS / max(1, docs.count()))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    ordinary = sample.select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z_-]{3,}"), F.lit(0))).alias("value"))
+    ordinary = sample.where(~suspect).select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("value"))
     return secret.withColumn("is_secret", F.lit(True)).unionByName(ordinary.withColumn("is_secret", F.lit(False)))
 
 
@@ -98,8 +106,8 @@ def ratio_of(value: Column, ratios: list[float]) -> Column:
     return F.aggregate(places, F.lit(0.0), lambda total, i: total + F.get(table, code(i) * _SIZE + code(i + 1)))
 
 
-def find(docs: DataFrame, ratios: list[float] | None) -> DataFrame:
-    """``docs`` with two added columns, ``base`` and ``found``: spans of the fixed patterns, and all spans.
+def find(docs: DataFrame, ratios: list[float] | None, base: str = "base", found: str = "found") -> DataFrame:
+    """``docs`` with two added columns, named by ``base`` and ``found``: spans of the fixed patterns, and all spans.
 
     A span is ``(start, rank, end, kind)``; both lists are sorted by start, then kind.
     """
@@ -117,14 +125,13 @@ def find(docs: DataFrame, ratios: list[float] | None) -> DataFrame:
         kept = F.filter(both, lambda x: (F.length(x["value"]) >= least) & ((ratio_of(x["value"], ratios) > LEAST_RATIO) if kind == RANDOM else F.lit(True)))
         return F.transform(kept, lambda x: F.struct(x["span"]["start"].alias("start"), F.lit(rank).alias("rank"), x["span"]["end"].alias("end"), F.lit(kind).alias("kind")))
 
-    base = F.array_sort(F.concat(*(spans(rank, kind) for rank, kind in enumerate(PATTERNS))))
-    rows = rows.withColumn("base", base)
+    rows = rows.withColumn(base, F.array_sort(F.concat(*(spans(rank, kind) for rank, kind in enumerate(PATTERNS)))))
     if ratios:
-        apart = lambda span: ~F.exists("base", lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        rows = rows.withColumn("found", F.array_sort(F.concat("base", F.filter(spans(len(PATTERNS), RANDOM), apart))))
+        apart = lambda span: ~F.exists(base, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+        rows = rows.withColumn(found, F.array_sort(F.concat(base, F.filter(spans(len(PATTERNS), RANDOM), apart))))
     else:
-        rows = rows.withColumn("found", F.col("base"))
-    return rows.select(*(F.col(f"`{name}`") for name in docs.columns), "base", "found")
+        rows = rows.withColumn(found, F.col(base))
+    return rows.select(*(F.col(f"`{name}`") for name in docs.columns), base, found)
 
 
 def listed(spans: str) -> Column:

@@ -34,6 +34,8 @@ VOCABULARY = 256
 TWIN_PENALTY = 4.0
 RIDGE = 1e-5
 STEPS = 250
+# Standard deviations from chance that a feature's link to a label must be, to enter the vocabulary.
+LEAST_ASSOCIATION = 4.0
 PREFIXES = (4, 5)
 
 # Terms that name groups of people; a term is swapped for the next one of its row.
@@ -97,7 +99,9 @@ def vocabulary(rows: DataFrame, size: int) -> list[str]:
     counts = rows.mapInArrow(count, "feature string, fine long, toxic long").groupBy("feature").agg(F.sum("fine").alias("fine"), F.sum("toxic").alias("toxic"))
     best = (
         counts.where(F.col("fine") + F.col("toxic") >= 5)
-        .orderBy((F.abs(F.col("toxic") - expected) / F.sqrt(expected)).desc(), "feature")
+        .withColumn("association", F.abs(F.col("toxic") - expected) / F.sqrt(expected))
+        .where(F.col("association") >= LEAST_ASSOCIATION)
+        .orderBy(F.desc("association"), "feature")
         .limit(size)
     )
     return sorted({row["feature"] for row in best.select("feature").collect()} | word_features(SWAPS))

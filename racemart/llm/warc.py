@@ -11,7 +11,8 @@ Files are written under a temporary name by each task and moved into place when
 all tasks have succeeded, so failed or repeated tasks leave nothing behind.
 
 Defined results: a null payload is written as an empty one; null headers are left
-out and read back as null; an empty table gives a folder without records.
+out and read back as null; an empty table gives a folder without records; pages
+without an id are always responses, as are all rows of the id that the others revisit.
 """
 
 from __future__ import annotations
@@ -212,9 +213,9 @@ def records(pages: DataFrame, least_bytes: int = 0, id_column: str = "page_id",
     keyed = rows.select("page_id", F.sha1("payload").alias("sha1"), F.length("payload").alias("bytes")).where(F.col("bytes") >= least_bytes)
     firsts = keyed.groupBy("sha1", "bytes").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     # Stored, so that Spark knows how small the list is before it plans to move any payload.
-    copies = materialize(keyed.join(firsts, ["sha1", "bytes"]).where(F.col("page_id") > F.col("first")).select("page_id", "first").distinct(), "revisits")
+    copies = materialize(keyed.join(firsts, ["sha1", "bytes"]).where(F.col("page_id") > F.col("first")).select("page_id", "sha1", "first").distinct(), "revisits")
     name = lambda column: F.concat(F.lit("<urn:page:"), F.col(column).cast("string"), F.lit(">"))
-    return rows.join(copies, "page_id", "left").select(
+    return rows.withColumn("sha1", F.sha1("payload")).join(copies, ["page_id", "sha1"], "left").select(
         name("page_id").alias("record_id"),
         F.when(F.col("first").isNull(), RESPONSE).otherwise(REVISIT).alias("record_type"),
         F.regexp_replace("url", r"[\r\n]", "").alias("target_uri"),
