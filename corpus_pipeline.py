@@ -37,8 +37,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, every secret in their texts replaced by a placeholder."""
-    found = secrets.find(docs, secrets.log_ratios(secrets.labelled_samples(docs)))
-    masked = found.withColumn("text", secrets.masked(F.col("text"), F.col("found")))
+    found = secrets.find(docs, secrets.log_ratios(secrets.labelled_samples(docs)), "__base", "__found")
+    masked = found.withColumn("text", secrets.masked(F.col("text"), F.col("__found")))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
