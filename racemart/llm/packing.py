@@ -20,7 +20,9 @@ repeated rows are packed each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections import deque
 from collections.abc import Iterator
 
@@ -36,6 +38,8 @@ from racemart.session import materialize
 
 CAPACITY = 2048
 END = 0
+# Words whose ids a task remembers; beyond it, it starts anew.
+KNOWN_WORDS = 300_000
 # Groups that the pieces of one length are ranked in.
 RANK_GROUPS = 64
 
@@ -43,21 +47,36 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts, encoding each distinct word of a batch once.
+    """Token ids of whole texts, encoding each distinct word once for as long as it is remembered.
 
-    For tokenizers whose tokens never span white space.
+    For tokenizers that ignore case and white space and set stops after letters apart.
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         self.tokenizer = Tokenizer.from_str(definition)
+        self.known: dict[str, bytes] = {}
+
+    def ids_of(self, words: list[str]) -> list[bytes]:
+        """Each word's token ids as unsigned 32-bit numbers."""
+        fresh = [word for word in words if word not in self.known]
+        if len(self.known) + len(fresh) > KNOWN_WORDS:
+            self.known, fresh = {}, words
+        found = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        self.known.update(zip(fresh, (array("I", encoding.ids).tobytes() for encoding in found)))
+        return [self.known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """``(ids, lengths)``: the token ids of all texts in a row, and how many each text has."""
+        # In lower case, "İ" ends with a mark that joins a stop after it.
+        # Special tokens, as in "<|end|>", are recognised before case is dropped.
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), r"([^\PLİ])([.,])( |$)", r"\1 \2\3")
         split = pc.split_pattern(texts, " ")
         words = pc.dictionary_encode(split.flatten())
-        known = [encoding.ids for encoding in self.tokenizer.encode_batch(words.dictionary.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter((token for ids in known for token in ids), np.uint32, int(sizes.sum()))
+        known = self.ids_of(words.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        flat = np.frombuffer(b"".join(known), np.uint32)
         begin = np.cumsum(sizes) - sizes
         codes = words.indices.to_numpy()
         each = sizes[codes]

@@ -17,6 +17,7 @@ from tests.llm.samples import documents, sentence
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = [
     "", None, "  ", "Hello, WORLD!  It's\t\n2027 — naïve café ΣΑΣ é 😀", "́ x", "<|endoftext|> a<|endoftext|>b", "a b　c\x1cd",
+    "Ends. WITH, stops. <|EndOfText|>", "x.. y., z.’s it's. é. ４. end.", "ΣΑΣ. İ. K. ſ, <| A.",
     *(sentence(i, 7 * i) for i in range(40)), sentence(99, 4000),
 ]
 
