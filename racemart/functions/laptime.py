@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Minutes, two-digit seconds and three-digit thousandths, nothing else.
-LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-9]{2})\.([0-9]{3})\z"
 
 
 def is_lap_time_text(text: Column) -> Column:

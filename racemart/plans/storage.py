@@ -9,10 +9,11 @@ Layouts:
   on ``grand_prix`` and sorted by their first column inside each bucket, so a
   grouping or join on ``grand_prix`` needs no shuffle.
 
-Replacing a table never empties it first.  New rows are written to a side table
-``<name>__next``; only when that write has succeeded is the old table dropped
-and the side table renamed into its place.  A failed write leaves the previous
-table as it was, and rerunning the job completes an interrupted swap.
+Replacing tables never empties them first.  New rows are written to side tables
+``<name>__next``.  When all of them are complete, a view ``<name>__ready`` that
+lists them is created; that is the moment of the change.  Then each old table is
+dropped and its side table renamed into its place.  A failure before that moment
+leaves all previous tables as they were; after it, the next job finishes the swap.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ DERIVED_TABLES = {
 
 BUCKET_COLUMN = "grand_prix"
 
+# Endings of the tables that wait to replace others, and of the views that list complete ones.
+SIDE, READY = "__next", "__ready"
+
 
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
@@ -94,34 +98,59 @@ def insert_rows(df: DataFrame, table: str, overwrite: bool = True) -> None:
     by_name(df, columns).write.insertInto(table, overwrite=overwrite)
 
 
-def swap_in(spark: SparkSession, table: str, write_next: Callable[[str], None]) -> None:
-    """Replace ``table`` by what ``write_next`` writes into the side table it is given."""
+def split_name(table: str) -> tuple[str, str]:
+    """``(database, table)`` of a qualified name."""
     database, name = table.replace("`", "").split(".")
-    side = qualified(database, f"{name}__next")
+    return database, name
+
+
+def swap_in(spark: SparkSession, table: str, write_next: Callable[[str], None], swap: bool = True) -> None:
+    """Replace ``table`` by what ``write_next`` writes into the side table it is given.
+
+    Without ``swap`` the side table waits for ``swap_all``.
+    """
+    database, name = split_name(table)
+    side = qualified(database, name + SIDE)
     spark.sql(f"DROP TABLE IF EXISTS {side}")
     write_next(side)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, name)}")
-    spark.sql(f"ALTER TABLE {side} RENAME TO {qualified(database, name)}")
+    if swap:
+        swap_all(spark, database, [name])
+
+
+def swap_all(spark: SparkSession, database: str, names: list[str]) -> None:
+    """Put the complete side tables of ``names`` into place, all or none."""
+    listed = ", ".join(f"'{name}'" for name in names)
+    spark.sql(f"CREATE VIEW {qualified(database, names[0] + READY)} AS SELECT explode(array({listed})) AS name")
+    finish_swap(spark, database, names[0] + READY)
+
+
+def finish_swap(spark: SparkSession, database: str, view: str) -> None:
+    """Rename the side tables that ``view`` lists and that still wait."""
+    for row in spark.table(qualified(database, view)).collect():
+        side = qualified(database, row["name"] + SIDE)
+        if spark.catalog.tableExists(side):
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(database, row['name'])}")
+            spark.sql(f"ALTER TABLE {side} RENAME TO {qualified(database, row['name'])}")
+    spark.sql(f"DROP VIEW {qualified(database, view)}")
 
 
 def complete_swaps(spark: SparkSession, database: str) -> None:
-    """Finish swaps a crash interrupted between the drop and the rename."""
-    names = {r.tableName for r in spark.sql(f"SHOW TABLES IN `{database}`").collect()}
-    for name in sorted(names):
-        if name.endswith("__next"):
-            base = name[: -len("__next")]
-            if base not in names:
-                spark.sql(f"ALTER TABLE {qualified(database, name)} RENAME TO {qualified(database, base)}")
+    """Finish swaps that were interrupted after their side tables were complete; others stay unused."""
+    for row in spark.sql(f"SHOW TABLES IN `{database}`").collect():
+        if row["tableName"].endswith(READY):
+            finish_swap(spark, database, row["tableName"])
 
 
-def load_sorted(spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType, keys: list[str]) -> None:
+def load_sorted(
+    spark: SparkSession, rows: DataFrame, table: str, schema: T.StructType, keys: list[str], swap: bool = True
+) -> None:
     """Swap in a freshly created, typed ``table`` holding ``rows`` sorted by ``keys``."""
 
     def write(side: str) -> None:
         create_table(spark, side, schema)
         insert_rows(sort_for_storage(by_name(rows, schema.fieldNames()), keys), side)
 
-    swap_in(spark, table, write)
+    swap_in(spark, table, write, swap)
 
 
 def truncate_and_load(spark: SparkSession, staged: DataFrame, table: str, keys: list[str] | None = None) -> None:
@@ -132,6 +161,7 @@ def truncate_and_load(spark: SparkSession, staged: DataFrame, table: str, keys:
     load succeeded, so staging that cannot be read, or fails half-way, leaves
     the old rows in place.
     """
+    complete_swaps(spark, split_name(table)[0])
     columns = spark.table(table).columns
     rows = by_name(staged, columns)
     if keys:
@@ -145,7 +175,7 @@ def truncate_and_load(spark: SparkSession, staged: DataFrame, table: str, keys:
 
 
 def write_bucketed(
-    df: DataFrame, table: str, columns: list[str], sort_by: str, buckets: int | None = None
+    df: DataFrame, table: str, columns: list[str], sort_by: str, buckets: int | None = None, swap: bool = True
 ) -> None:
     """Swap in ``table``: ``columns`` of ``df`` bucketed on ``grand_prix``, sorted by ``sort_by``.
 
@@ -166,7 +196,7 @@ def write_bucketed(
             .saveAsTable(side)
         )
 
-    swap_in(spark, table, write)
+    swap_in(spark, table, write, swap)
 
 
 def run_concurrently(steps: Iterable[Callable[[], None]]) -> None:
@@ -187,10 +217,10 @@ def derived_columns(name: str) -> list[str]:
     return [first, BUCKET_COLUMN, value]
 
 
-def write_derived(gp: DataFrame, database: str, name: str, buckets: int | None = None) -> None:
+def write_derived(gp: DataFrame, database: str, name: str, buckets: int | None = None, swap: bool = True) -> None:
     """Write one derived table from the results mart."""
     first, _ = DERIVED_TABLES[name]
-    write_bucketed(gp, qualified(database, name), derived_columns(name), first, buckets)
+    write_bucketed(gp, qualified(database, name), derived_columns(name), first, buckets, swap)
 
 
 def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:

@@ -6,7 +6,7 @@ tables exactly as the batch marts do (stream-static inner joins: rows with no
 match are dropped, not held back) and writes to a stored table.
 
 Progress lives in the checkpoint folder.  Mart streams write each micro-batch
-into its own ``batch_id`` partition of the target table with dynamic partition
+into its own ``stream_id``/``batch_id`` partition of the target table with dynamic partition
 overwrite, so a batch replayed after a failure replaces its own earlier output
 and rows are never lost or doubled.  Aggregate streams keep their totals in the
 state store (no watermark: late rows for old seasons still update them) and
@@ -18,6 +18,7 @@ a file that lacks one is recorded in the reject folder and its rows are skipped.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ from racemart.sources.raw import RawTables
 # Files taken per micro-batch; bounds the per-batch file checks and batch size.
 MAX_FILES_PER_TRIGGER = 100
 
-BATCH_COLUMN = "batch_id"
+# Partition columns of a stream's target: which stream, by its checkpoint folder, and which of its batches.
+STREAM_COLUMN, BATCH_COLUMN = "stream_id", "batch_id"
 
 
 def required_schema(raw_name: str) -> T.StructType:
@@ -66,10 +68,10 @@ def with_stream(dims: RawTables, raw_name: str, rows: DataFrame) -> RawTables:
 
 
 def create_mart_table(spark: SparkSession, table: str, schema: T.StructType) -> None:
-    """Create ``table`` for a mart stream unless it exists: the mart columns plus ``batch_id``."""
+    """Create ``table`` for a mart stream unless it exists: the mart columns plus ``stream_id`` and ``batch_id``."""
     if not spark.catalog.tableExists(table.replace("`", "")):
-        fields = [*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]
-        create_table(spark, table, T.StructType(fields), partitioned_by=[BATCH_COLUMN])
+        fields = [*schema.fields, T.StructField(STREAM_COLUMN, T.StringType()), T.StructField(BATCH_COLUMN, T.LongType())]
+        create_table(spark, table, T.StructType(fields), partitioned_by=[STREAM_COLUMN, BATCH_COLUMN])
 
 
 def _mart_stream(
@@ -85,6 +87,7 @@ def _mart_stream(
 ) -> StreamingQuery:
     create_mart_table(spark, table, schema)
     required = RAW_REQUIRED[raw_name]
+    stream_id = hashlib.sha1(checkpoint.rstrip("/").encode()).hexdigest()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -96,7 +99,7 @@ def _mart_stream(
             rejected.write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch_id={batch_id}")
             tagged = tagged.where(~F.col("__file").isin(bad))
         mart = build(with_stream(dims, raw_name, tagged.drop("__file")))
-        out = mart.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        out = mart.select("*", F.lit(stream_id).alias(STREAM_COLUMN), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
         out.write.insertInto(table, overwrite=True)
 
     return (

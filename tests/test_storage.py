@@ -13,7 +13,7 @@ from racemart import jobs
 from racemart.plans import refresh, storage
 from racemart.schemas import SchemaError
 from racemart.sources.parquet import preview, read_parquet_glob, write_parquet
-from racemart.sources.raw import read_raw_tables
+from racemart.sources.raw import RawTables, read_raw_tables
 from tests.fixture import write_fixture
 
 
@@ -145,6 +145,59 @@ def test_season_overwrite_touches_only_named_seasons(spark, sf001, database):
     assert after.where("season = 3000").count() == 0
 
 
+@pytest.fixture()
+def small(spark, scratch):
+    return read_raw_tables(spark, write_fixture(spark, os.path.join(scratch, "fixture-" + uuid.uuid4().hex[:6])))
+
+
+def stored_bags(spark, database):
+    return {name: bag(spark.table(storage.qualified(database, name))) for name in ("gp_results", "circuits_laps", *storage.DERIVED_TABLES)}
+
+
+def test_season_refresh_of_the_stored_mart_keeps_other_seasons(spark, scratch, database, small):
+    refresh.full_refresh(spark, small, os.path.join(scratch, "staging-" + uuid.uuid4().hex[:6]), database, 2)
+    table = storage.qualified(database, "gp_results")
+    before = bag(spark.table(table))
+    season = before[0][0]
+    assert {row[0] for row in before} != {season}
+    assert bag(refresh.season_overwrite_refresh(spark, small, table, [season])) == before
+
+
+def test_failed_refresh_leaves_all_tables(spark, scratch, database, small, monkeypatch):
+    staging = os.path.join(scratch, "staging-" + uuid.uuid4().hex[:6])
+    refresh.full_refresh(spark, small, staging, database, 2)
+    before = stored_bags(spark, database)
+    names = ("circuits", "constructors", "statuses", "drivers", "races", "lap_times")
+    fewer = RawTables.of({name: small.table(name) for name in names} | {"results": small.results.limit(2)})
+    write = storage.write_derived
+
+    def failing(gp, database, name, *args, **kwargs):
+        if name == "driver_status":
+            raise OSError("disk lost")
+        write(gp, database, name, *args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "write_derived", failing)
+        with pytest.raises(OSError):
+            refresh.full_refresh(spark, fewer, staging, database, 2)
+    assert stored_bags(spark, database) == before
+    storage.refresh_derived(spark, database, 2)
+    assert stored_bags(spark, database) == before
+
+
+def test_interrupted_swap_is_finished_and_unfinished_tables_are_not_used(spark, database):
+    stored = lambda name: storage.qualified(database, name)
+    for name, value in (("a", 1), ("a__next", 2), ("b__next", 3), ("c__next", 4)):
+        spark.range(value, value + 1).write.saveAsTable(stored(name))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "finish_swap", lambda *args: None)
+        storage.swap_all(spark, database, ["a", "b"])
+    spark.sql(f"DROP TABLE {stored('a')}")
+    storage.complete_swaps(spark, database)
+    assert sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {database}").collect()) == ["a", "b", "c__next"]
+    assert (spark.table(stored("a")).first().id, spark.table(stored("b")).first().id) == (2, 3)
+
+
 def test_preview_returns_at_most_n_rows_of_the_table(spark, sf001):
     races = jobs.raw_tables(spark, sf001).races
     shown = preview(races, 20)

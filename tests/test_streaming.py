@@ -50,6 +50,18 @@ def test_results_stream_restarts_without_loss_or_doubling(spark, sf001, scratch)
     assert spark.read.parquet(rejects).count() == 1
 
 
+def test_two_streams_share_a_table(spark, sf001, scratch):
+    folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:6])
+    raw = jobs.raw_tables(spark, sf001)
+    table = "stream_gp_" + uuid.uuid4().hex[:6]
+    for i, wave in enumerate(arrive_in_waves(spark, raw.results, folder)):
+        move_into(wave, os.path.join(folder, f"landing-{i}"))
+        paths = [os.path.join(folder, f"{name}-{i}") for name in ("checkpoint", "rejects")]
+        streams.stream_results_to_gp_results(spark, os.path.join(folder, f"landing-{i}"), raw, table, *paths).awaitTermination()
+    stored = streams.read_mart_table(spark, table, GP_RESULTS)
+    assert normalized(stored.collect()) == normalized(marts.gp_results(raw).collect())
+
+
 def test_points_stream_equals_batch_totals(spark, sf001, scratch):
     folder = os.path.join(scratch, "stream-" + uuid.uuid4().hex[:6])
     landing = os.path.join(folder, "landing")
