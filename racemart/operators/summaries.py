@@ -10,7 +10,7 @@ ordering all drivers of a season in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racemart.functions.sql import with_marts
@@ -65,9 +65,14 @@ def rank_by_total(totals: DataFrame, group: str, total: str, rank_alias: str) ->
     return totals.join(ranks, [group, total])
 
 
+def exact_points() -> Column:
+    """Total points, the same in whatever order they are added, so that totals can be compared."""
+    return F.sum(F.col("points").cast("decimal(18,6)")).cast("double")
+
+
 def season_standings(gp: DataFrame) -> DataFrame:
     """Per (season, driver): points and place within the season."""
-    totals = gp.where(F.col("season").isNotNull()).groupBy("season", "driver").agg(F.sum("points").alias("total_points"))
+    totals = gp.where(F.col("season").isNotNull()).groupBy("season", "driver").agg(exact_points().alias("total_points"))
     ranked = rank_by_total(totals, "season", "total_points", "place")
     return ranked.select("season", "driver", "total_points", "place")
 
@@ -77,7 +82,7 @@ def constructor_standings(gp: DataFrame) -> DataFrame:
     totals = (
         gp.where(F.col("season").isNotNull())
         .groupBy("season", "constructor")
-        .agg(F.sum("points").alias("total_points"))
+        .agg(exact_points().alias("total_points"))
     )
     ranked = rank_by_total(totals, "season", "total_points", "place")
     return ranked.select("season", "constructor", "total_points", "place")

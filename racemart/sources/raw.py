@@ -17,20 +17,14 @@ from racemart.schemas import RAW_REQUIRED, check_columns
 
 RAW_TABLE_NAMES = ("circuits", "constructors", "statuses", "drivers", "races", "results", "lap_times")
 
-# Size answers per (location, table, bound), kept for the life of the process.
-# They only steer join strategies, so a table that changes size between jobs
-# costs at most a less suited plan, never a wrong row.
-_SIZE_ANSWERS: dict[tuple[str, str, int], bool] = {}
-
 
 class RawTables:
     """The raw tables, opened on first use and checked for their required columns."""
 
-    def __init__(self, loader: Callable[[str], DataFrame], location: str | None = None):
+    def __init__(self, loader: Callable[[str], DataFrame]):
         self._loader = loader
         self._opened: dict[str, DataFrame] = {}
         self._within: dict[tuple[str, int], bool] = {}
-        self._location = location
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame]) -> RawTables:
@@ -55,14 +49,9 @@ class RawTables:
 
         All tables not yet measured are counted in one Spark job (partial
         counts per task, metadata only for Parquet).  Answers are kept for this
-        instance and, for tables read from a folder, for the process.
+        instance.
         """
         names = list(dict.fromkeys(names))
-        if self._location is not None:
-            for n in names:
-                known = _SIZE_ANSWERS.get((self._location, n, max_rows))
-                if known is not None:
-                    self._within[(n, max_rows)] = known
         todo = [n for n in names if (n, max_rows) not in self._within]
         if todo:
             parts = [
@@ -71,8 +60,6 @@ class RawTables:
             ]
             for row in reduce(DataFrame.unionByName, parts).collect():
                 self._within[(row["name"], max_rows)] = row["rows"] <= max_rows
-                if self._location is not None:
-                    _SIZE_ANSWERS[(self._location, row["name"], max_rows)] = row["rows"] <= max_rows
         return {n: self._within[(n, max_rows)] for n in names}
 
     @property
@@ -115,4 +102,4 @@ def read_raw_tables(spark: SparkSession, folder: str, paths: Mapping[str, str] |
     def load(name: str) -> DataFrame:
         return spark.read.parquet(overrides.get(name, f"{folder.rstrip('/')}/{name}.parquet"))
 
-    return RawTables(load, location=folder.rstrip("/"))
+    return RawTables(load)
