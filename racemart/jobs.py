@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racemart.operators import laps, marts, quality, summaries
+from racemart.operators import laps, marts, quality, races, summaries
 from racemart.operators.filters import filter_classified as _filter_classified
 from racemart.operators.joins import DEFAULT_BROADCAST_ROWS
 from racemart.operators.filters import filter_timed_laps as _filter_timed_laps
@@ -206,6 +206,22 @@ def lap_time_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return laps.lap_time_mismatches(raw_tables(spark, folder).lap_times)
 
 
+def race_lap_chart(spark: SparkSession, folder: str) -> DataFrame:
+    return races.race_lap_chart(raw_tables(spark, folder).lap_times)
+
+
+def race_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    return races.race_coverage_report(raw_tables(spark, folder))
+
+
+def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return races.teammate_head_to_head(raw_tables(spark, folder))
+
+
+def championship_lead_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return races.championship_lead_timeline(raw_tables(spark, folder))
+
+
 def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     from racemart.operators.graph import teammate_components as components
 

@@ -4,9 +4,8 @@ The lap mart is the largest table.  Everything here is a partial aggregation
 (counts, sums, min/max, mergeable sketches) so that a driver or circuit holding
 a large share of all laps is combined inside each task before the shuffle.
 
-The exact median is found from the distribution of lap times in two passes
-(coarse ranges, then the values of one range), so a window partition holds at
-most a few hundred ranges or ``MEDIAN_BUCKET_WIDTH`` values, never raw laps.
+The exact median is found from the number of laps per distinct time, so a window
+partition holds distinct times, never raw laps.
 """
 
 from __future__ import annotations
@@ -50,45 +49,20 @@ def circuit_season_lap_stats(laps: DataFrame) -> DataFrame:
     )
 
 
-# Width of the coarse value ranges of the two-pass median (milliseconds).
-MEDIAN_BUCKET_WIDTH = 1024
-
-
-def lower_median(
-    df: DataFrame, keys: list[str], value: str, alias: str, bucket_width: int = MEDIAN_BUCKET_WIDTH
-) -> DataFrame:
+def lower_median(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
     """Per ``keys``: the row count and the smallest ``value`` v such that at least
     half of the rows have ``value <= v`` (always an observed value).
 
-    Two passes keep every window small.  The first counts rows per coarse range
-    of ``bucket_width`` values and finds, by a running count over the ranges,
-    the range holding the median and the rows below it.  The second counts
-    distinct values inside that one range per group and runs the same search
-    over at most ``bucket_width`` values.  Windows therefore hold ranges or
-    values, never a group's rows, however large a group is.
+    Rows are counted per distinct value first, so the windows hold values, never a
+    group's rows, and the rows are read once.
     """
-    values = df.where(F.col(value).isNotNull()).select(*keys, value)
-    values = values.withColumn("__bucket", F.floor(F.col(value) / bucket_width))
-    coarse = values.groupBy(*keys, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    upto = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    coarse = coarse.select(
-        *keys, "__bucket", "__n", F.sum("__n").over(upto).alias("__upto"), F.sum("__n").over(whole).alias("__all")
-    )
-    chosen = (
-        coarse.where(F.col("__upto") * 2 >= F.col("__all"))
-        .groupBy(*keys)
-        .agg(F.min(F.struct("__bucket", (F.col("__upto") - F.col("__n")).alias("__before"), "__all")).alias("__pick"))
-        .select(*keys, "__pick.__bucket", "__pick.__before", "__pick.__all")
-    )
-    # One chosen range per group: a small aggregate that adaptive execution broadcasts.
-    inside = values.join(chosen, [*keys, "__bucket"])
-    fine = inside.groupBy(*keys, value, "__before", "__all").agg(F.count(F.lit(1)).alias("__n"))
-    within = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    fine = fine.withColumn("__upto", F.col("__before") + F.sum("__n").over(within))
-    medians = fine.where(F.col("__upto") * 2 >= F.col("__all")).groupBy(*keys).agg(F.min(value).alias(alias))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("laps"))
-    return counts.join(medians, keys, "left")
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    filled = F.when(F.col(value).isNotNull(), F.col("__n"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy(F.col(value).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.select(*keys, value, "__n", F.sum(filled).over(upto).alias("__upto"), F.sum(filled).over(group).alias("__all"))
+    median = F.min(F.when(F.col("__upto") * 2 >= F.col("__all"), F.col(value)))
+    return placed.groupBy(*keys).agg(F.sum("__n").alias("laps"), median.alias(alias))
 
 
 def circuit_season_median_lap(laps: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ intermediate tables with their own column sets.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +33,8 @@ def driver_lookup(drivers: DataFrame) -> DataFrame:
     return drivers.select("driverId", F.col("driverRef").alias("driver"), F.col("nationality").alias("driver_nation"))
 
 
-def race_lookup(races: DataFrame) -> DataFrame:
-    return races.select("raceId", F.col("year").alias("season"), F.col("name").alias("grand_prix"))
+def race_lookup(races: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+    return races.select("raceId", F.col("year").alias("season"), F.col("name").alias("grand_prix"), *more)
 
 
 def constructor_lookup(constructors: DataFrame) -> DataFrame:
@@ -106,7 +108,18 @@ def join_laps_circuits(with_races: DataFrame, circuits: DataFrame, small: bool |
 def gp_results(
     raw: RawTables, drivers_where: Column | None = None, constructors_where: Column | None = None
 ) -> DataFrame:
-    """Results mart: one row per classified result, nine columns in fixed order.
+    """Results mart: one row per classified result, nine columns in fixed order."""
+    facts = classified_results(raw, drivers_where, constructors_where)
+    return conform(facts.withColumnRenamed("position", "pos_num"), GP_RESULTS)
+
+
+def classified_results(
+    raw: RawTables,
+    drivers_where: Column | None = None,
+    constructors_where: Column | None = None,
+    race_columns: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of the results mart with their keys and the named further columns of their races.
 
     ``drivers_where`` and ``constructors_where`` restrict the mart to a slice
     (conditions on ``driver``, ``driver_nation``, ``constructor`` or
@@ -121,7 +134,7 @@ def gp_results(
     lookups = [
         (status_lookup(raw.statuses), "statusId", small["statuses"], results),
         (constructor_lookup(raw.constructors), "constructorId", small["constructors"], results),
-        (race_lookup(raw.races), "raceId", small["races"], results),
+        (race_lookup(raw.races, race_columns), "raceId", small["races"], results),
         (driver_lookup(raw.drivers), "driverId", small["drivers"], results),
     ]
     filtered = []
@@ -134,7 +147,7 @@ def gp_results(
     facts = filter_classified(results).select("raceId", "driverId", "constructorId", "statusId", "position", "points")
     for lookup, key, is_small, skew in filtered + [item for item in lookups if item is not None]:
         facts = lookup_join(facts, lookup, key, skew_source=skew, small=is_small)
-    return conform(facts.withColumnRenamed("position", "pos_num"), GP_RESULTS)
+    return facts
 
 
 def race_circuit_lookup(raw: RawTables) -> DataFrame:

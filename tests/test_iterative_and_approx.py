@@ -137,7 +137,7 @@ def test_two_pass_median_matches_brute_force(spark):
     rows += [(99, rng.randint(0, 400)) for _ in range(2000)]
     rows += [(98, None), (98, 5)]
     df = spark.createDataFrame(rows, "g INT, v INT")
-    got = {r.g: (r.laps, r.m) for r in laps.lower_median(df, ["g"], "v", "m", bucket_width=4).collect()}
+    got = {r.g: (r.laps, r.m) for r in laps.lower_median(df, ["g"], "v", "m").collect()}
     groups = defaultdict(list)
     for g, v in rows:
         groups[g].append(v)

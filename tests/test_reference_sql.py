@@ -8,7 +8,7 @@ import pytest
 
 from racemart import jobs
 from racemart.functions.sql import sql_string
-from racemart.operators import filters, graph, laps, marts, quality, summaries
+from racemart.operators import filters, graph, laps, marts, quality, races, summaries
 from racemart.plans import reports
 from tests.conftest import assert_same_bag, duck_over
 
@@ -53,6 +53,10 @@ PLAIN = {
     "constructor_standings": (jobs.constructor_standings, summaries.CONSTRUCTOR_STANDINGS_SQL),
     "constructor_career_summary": (jobs.constructor_career_summary, summaries.CONSTRUCTOR_CAREER_SUMMARY_SQL),
     "dropped_laps_quarantine": (jobs.dropped_laps_quarantine, quality.DROPPED_LAPS_QUARANTINE_SQL),
+    "race_lap_chart": (jobs.race_lap_chart, races.RACE_LAP_CHART_SQL),
+    "race_coverage_report": (jobs.race_coverage_report, races.RACE_COVERAGE_REPORT_SQL),
+    "teammate_head_to_head": (jobs.teammate_head_to_head, races.TEAMMATE_HEAD_TO_HEAD_SQL),
+    "championship_lead_timeline": (jobs.championship_lead_timeline, races.CHAMPIONSHIP_LEAD_TIMELINE_SQL),
     "lap_time_mismatches": (jobs.lap_time_mismatches, laps.LAP_TIME_MISMATCHES_SQL),
 }
 
