@@ -6,9 +6,14 @@
     python -m racemart load <staging_folder> <database>
     python -m racemart refresh-seasons <raw_folder> <table> <season> [<season> ...]
     python -m racemart jdbc-scan <url> <table> [--user U] [--password-env VAR] [--split COL --partitions N]
-
-Passwords are read from the environment variable named by ``--password-env``,
-never from the command line.  The Spark web UI stays off unless ``--ui`` is given.
+    python -m racemart export <raw_folder> <url> [--user U] [--password-env VAR] [--driver CLASS] [--connections N]
+    python -m racemart database-refresh <source_url> <url> <staging_folder> [--source-user U]
+        [--source-password-env VAR] [--source-driver CLASS] [--user U] [--password-env VAR] [--driver CLASS] [--connections N]
+
+``export`` replaces the tables ``gp_results`` and ``circuits_laps`` of a database;
+``database-refresh`` does so from the raw tables of another one.
+Passwords are read from the environment variables named by ``--password-env`` and
+``--source-password-env``, never from the command line.  The Spark web UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -27,6 +32,19 @@ def _session(ui: bool) -> SparkSession:
     return tune(builder.getOrCreate())
 
 
+def _login(parser: argparse.ArgumentParser, prefix: str = "") -> None:
+    for option in ("user", "password-env", "driver"):
+        parser.add_argument(f"--{prefix}{option}")
+
+
+def _database(args: argparse.Namespace, prefix: str = "") -> dict[str, str]:
+    """What the arguments say about a database, without what they leave out."""
+    given = {key: getattr(args, prefix + key) for key in ("url", "user", "driver")}
+    variable = getattr(args, f"{prefix}password_env")
+    given["password"] = os.environ[variable] if variable else None
+    return {key: value for key, value in given.items() if value is not None}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="racemart")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
@@ -57,6 +75,16 @@ def main(argv: list[str] | None = None) -> int:
     scan.add_argument("--password-env")
     scan.add_argument("--split")
     scan.add_argument("--partitions", type=int)
+    export = sub.add_parser("export")
+    export.add_argument("raw_folder")
+    deliver = sub.add_parser("database-refresh")
+    deliver.add_argument("source_url")
+    _login(deliver, "source-")
+    for command in (export, deliver):
+        command.add_argument("url")
+        _login(command)
+        command.add_argument("--connections", type=int, default=8)
+    deliver.add_argument("staging")
     args = parser.parse_args(argv)
 
     try:
@@ -90,6 +118,18 @@ def main(argv: list[str] | None = None) -> int:
                 refresh.create_season_table(spark, args.table)
             raw = read_raw_tables(spark, args.raw_folder)
             refresh.season_overwrite_refresh(spark, raw, args.table, args.seasons).groupBy("season").count().show()
+        elif args.command == "export":
+            from racemart.plans import refresh
+            from racemart.sources.raw import read_raw_tables
+
+            raw = read_raw_tables(spark, args.raw_folder)
+            refresh.export_marts_jdbc(spark, raw, connections=args.connections, **_database(args))
+        elif args.command == "database-refresh":
+            from racemart.plans import refresh
+
+            refresh.database_refresh(
+                spark, _database(args, "source_"), _database(args), args.staging, args.connections
+            ).show(truncate=False)
         elif args.command == "jdbc-scan":
             from racemart.schemas import RAW_REQUIRED
             from racemart.sources.jdbc import read_jdbc
