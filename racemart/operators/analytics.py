@@ -65,8 +65,8 @@ def to_wide(long: DataFrame, row_key: str, column_key: str, value: str = "best_p
     """Pivot a long (row, column, value) table: one row per ``row_key``, one
     column per ``column_key`` value in ascending order, empty cells NULL.
 
-    The column names are the only data brought to the Python driver; their
-    number is capped by ``spark.sql.pivotMaxValues``.
+    The column names are the only data brought to the Python driver; there are
+    as many as the table has columns.
     """
     present = long.select(column_key).where(F.col(column_key).isNotNull()).distinct()
     names = [r[0] for r in present.orderBy(column_key).collect()]
