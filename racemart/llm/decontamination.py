@@ -1,15 +1,17 @@
-"""Benchmark passages in training documents: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark passages in training documents: n-gram seeds, then Smith-Waterman alignment.
 
-The word n-grams of the test items are counted over all documents.  Of each
-item's n-grams that occur at all, the rarer half are its seeds; the bound is relative,
-so an item with any trace has seeds, however often its text was copied.  A seed joins a
-stretch of a document to an item, and a local alignment of the stretch's words
-with the item's scores exact, edited and paraphrased copies alike.
+Every word n-gram of a test item is a seed, common or rare: an edited copy may keep
+only common ones.  A seed joins a stretch of a document to an item, and a local
+alignment of the stretch's words with the item's scores exact, edited and paraphrased
+copies alike.  Left out before aligning are only stretches that share too few words
+with the item to reach the least score.
 
 Test items are taken in blocks of ``BLOCK_ITEMS``; only one block's n-grams travel
 to the tasks at a time.
 
-Defined results: null or empty texts match nothing; items of fewer than
+Defined results: null or empty texts match nothing; a copy without ``SEED_WORDS``
+words of the item in a row is not found; copies of one item in a document do not
+overlap, the better one counts; items of fewer than
 ``SEED_WORDS`` words cannot be told from chance and match nothing; repeated items
 or documents are reported each; an empty table on either side gives an empty result.
 """
@@ -17,7 +19,8 @@ or documents are reported each; an empty table on either side gives an empty res
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -62,6 +65,26 @@ def align(item: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def shared(item: np.ndarray, stretch: np.ndarray) -> int:
+    """How many words two sequences have in common, repeated ones as often as both hold them: no alignment matches more."""
+    counts = np.bincount(item)
+    return int(np.minimum(counts, np.bincount(stretch[stretch >= 0], minlength=len(counts))).sum())
+
+
+def aligned(item: np.ndarray, stretch: np.ndarray, seeds: list[int], least: float, at: int = 0) -> Iterator[tuple[int, int, int]]:
+    """``(score, first, last)`` of the copies in a stretch that begins at word ``at``: the best one, then those before and after it."""
+    seed = bisect_left(seeds, at)
+    if seed == len(seeds) or seeds[seed] + SEED_WORDS > at + len(stretch) or MATCH * shared(item, stretch) < least:
+        return
+    score, last = align(item, stretch)
+    if score < least:
+        return
+    first = last - align(item[::-1], stretch[:last][::-1])[1]
+    yield score, at + first, at + last
+    yield from aligned(item, stretch[:first], seeds, least, at)
+    yield from aligned(item, stretch[last:], seeds, least, at + last)
+
+
 def stretches(hits: list[tuple[int, int]], size: int, total: int) -> Iterator[tuple[int, int]]:
     """Parts of a document that may hold an item of ``size`` words, from ``(word of the document, word of the item)`` seeds."""
     slack = size // 4 + SEED_WORDS
@@ -86,56 +109,45 @@ class ItemIndex:
     def copies(self, text: str) -> Iterator[tuple[int, float, int, int]]:
         """``(item_id, score, first_word, last_word)`` of each stretch of a text that copies an item."""
         words = words_of(text)
+        present = set(words)
         hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for at, gram in enumerate(grams(words)):
             for item, place in self.seeds.get(gram, ()):
                 hits[item].append((at, place))
         for item, places in hits.items():
             item_id, item_words = self.items[item]
+            most = MATCH * len(item_words)
+            least = self.least_score * most
+            if MATCH * sum(map(present.__contains__, item_words)) < least:
+                continue
             code = {word: i for i, word in enumerate(dict.fromkeys(item_words))}
             wanted = np.array([code[word] for word in item_words])
-            most = MATCH * len(item_words)
+            seeds = [at for at, _ in places]
+            found = set()
             for start, end in stretches(places, len(item_words), len(words)):
-                score, last = align(wanted, np.array([code.get(word, -1) for word in words[start:end]]))
-                if score >= self.least_score * most:
-                    yield item_id, score / most, start, start + last
+                found.update(aligned(wanted, np.array([code.get(word, -1) for word in words[start:end]]), seeds, least, start))
+            # Neighbouring stretches overlap, and one may hold only a part of the other's copy.
+            taken = np.zeros(len(words), bool)
+            for score, first, last in sorted(found, key=lambda copy: (-copy[0], copy[1:])):
+                if not taken[first:last].any():
+                    taken[first:last] = True
+                    yield item_id, score / most, first, last
 
 
-def indexes(docs: DataFrame, items: DataFrame, least_score: float) -> Iterator[ItemIndex]:
-    """The test items in blocks, seeds chosen by how often ``docs`` hold them."""
+def indexes(items: DataFrame, least_score: float) -> Iterator[ItemIndex]:
+    """The test items in blocks."""
     items = items.select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
     blocks = max(1, -(-items.count() // BLOCK_ITEMS))
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         known = [(row["item_id"], words_of(row["text"])) for row in part.collect()]
-        often = gram_counts(docs, {gram for _, words in known for gram in grams(words)})
         seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
         for item, (_, words) in enumerate(known):
-            present = [(place, gram) for place, gram in enumerate(grams(words)) if gram in often]
-            usual = np.median([often[gram] for _, gram in present]) if present else 0
-            for place, gram in present:
-                if often[gram] <= usual:
-                    seeds[gram].append((item, place))
+            for place, gram in enumerate(grams(words)):
+                seeds[gram].append((item, place))
         yield ItemIndex(known, dict(seeds), least_score)
 
 
-def gram_counts(docs: DataFrame, wanted: set[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """How often each of the ``wanted`` n-grams occurs in all documents."""
-    names = list(wanted)
-    number = {gram: i for i, gram in enumerate(names)}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        for batch in text_steps(batches, "text"):
-            for text in texts(batch, "text"):
-                seen.update(filter(number.__contains__, grams(words_of(text))))
-        columns = [pa.array([number[gram] for gram in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["gram", "n"])
-
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {names[row["gram"]]: row["n"] for row in counted.collect()}
-
-
 def find(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
     """``(doc_id, item_id, score, first_word, last_word)``: each stretch of a document that copies a test item."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -150,7 +162,7 @@ def find(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) ->
 
         return docs.mapInArrow(run, FOUND)
 
-    return reduce(DataFrame.unionAll, map(search, indexes(docs, items, least_score)))
+    return reduce(DataFrame.unionAll, map(search, indexes(items, least_score)))
 
 
 def drop_copies(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:
@@ -163,4 +175,4 @@ def drop_copies(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SC
 
         return rest.mapInArrow(run, docs.schema)
 
-    return reduce(without, indexes(docs, items, least_score), docs)
+    return reduce(without, indexes(items, least_score), docs)

@@ -39,6 +39,16 @@ def test_finds_copies_only(spark, monkeypatch):
     assert (exact["score"], exact["first_word"] <= 90, exact["last_word"]) == (1.0, True, 120)
 
 
+def test_finds_edited_copies_of_items_copied_elsewhere(spark):
+    """Fewer than half of the item's n-grams survive in the edited copy, and the exact copies make those the common ones."""
+    edit = " ".join("changed" if i % 6 == 3 else word for i, word in enumerate(ITEMS[0].split()))
+    texts = [f"{sentence(1, 90)} {ITEMS[0]}", f"{sentence(2, 90)} {edit} {sentence(3, 90)}", f"{edit} {ITEMS[0]} {edit}"]
+    rows = decontamination.find(documents(spark, texts), items(spark, ITEMS)).collect()
+    found = sorted((row["doc_id"], row["first_word"], row["last_word"], row["score"]) for row in rows)
+    assert found == [*[(0, 90, 120, 1.0)] * 2, (1, 90, 120, 0.75), (2, 0, 30, 0.75), (2, 30, 60, 1.0), (2, 60, 90, 0.75)]
+    assert decontamination.drop_copies(documents(spark, texts), items(spark, ITEMS)).where("doc_id is not null").count() == 0
+
+
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS[:3])
     assert decontamination.find(docs.limit(0), items(spark, ITEMS)).collect() == []
