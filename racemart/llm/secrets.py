@@ -32,8 +32,6 @@ RANDOM = "random"
 # Strings that the Markov models judge, and the log-likelihood ratio above which one is a secret.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 LEAST_RATIO = 12.0
-# Documents that ordinary identifiers are sampled from, about.
-IDENTIFIER_DOCUMENTS = 2_000
 # Pairs that what is known of single characters counts for.
 PRIOR = 20.0
 
@@ -66,11 +64,12 @@ def placed(gaps: Column, matches: Column) -> Column:
 def log_ratios(samples: DataFrame) -> list[float] | None:
     """Train on ``(value, is_secret)``: the log ratio of each pair of characters, or None without both kinds."""
     value = F.regexp_replace("value", r"[^+-z]", "")
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1))
-    code = lambda i: F.ascii(F.substring("value", i, F.lit(1))) - _FIRST
-    pairs = samples.select(value.alias("value"), "is_secret").where(F.length("value") > 1).select("value", "is_secret", at.alias("i"))
-    counts = pairs.groupBy("is_secret", code(F.col("i")).alias("a"), code(F.col("i") + 1).alias("b")).count().collect()
-    seen = {kind: {(r["a"], r["b"]): r["count"] for r in counts if r["is_secret"] == kind} for kind in (True, False)}
+    # Each distinct string is taken apart once, however often it occurs.
+    distinct = samples.groupBy("is_secret", value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    pairs = distinct.select("is_secret", "n", F.explode(F.regexp_extract_all("value", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
+    counts = pairs.groupBy("is_secret", "pair").agg(F.sum("n").alias("n")).collect()
+    code = lambda character: ord(character) - _FIRST
+    seen = {kind: {(code(r["pair"][0]), code(r["pair"][1])): r["n"] for r in counts if r["is_secret"] == kind} for kind in (True, False)}
     if not all(seen.values()):
         return None
     chance = {}
@@ -86,15 +85,14 @@ def log_ratios(samples: DataFrame) -> list[float] | None:
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
-    """``(value, is_secret)``: what the fixed patterns find in all documents, and words of a sample of the other documents."""
+    """``(value, is_secret)``: what the fixed patterns find in all documents, and all other words."""
     text = F.coalesce(F.col("text"), F.lit(""))
     pattern, group, least = PATTERNS["assign"]
     found = F.concat(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.regexp_extract_all(text, F.lit(PATTERNS["access"][0]), F.lit(0)))
     suspect = text.rlike("|".join(pattern for pattern, _, _ in PATTERNS.values()))
     secret = docs.where(suspect).select(F.explode(found).alias("value")).where(F.length("value") >= 20)
-    share = min(1.0, IDENTIFIER_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    ordinary = sample.where(~suspect).select(F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("value"))
+    rest = F.regexp_replace(text, "|".join(pattern for pattern, _, _ in PATTERNS.values()), " ")
+    ordinary = docs.select(F.explode(F.regexp_extract_all(rest, F.lit(r"[A-Za-z0-9+/_=-]{3,}"), F.lit(0))).alias("value"))
     return secret.withColumn("is_secret", F.lit(True)).unionByName(ordinary.withColumn("is_secret", F.lit(False)))
 
 

@@ -57,6 +57,15 @@ def test_markov_models_on_held_out_strings(spark):
     assert secrets.log_ratios(samples.where("is_secret")) is None
 
 
+def test_learns_ordinary_identifiers_from_all_documents(spark):
+    """Also from those that hold a credential, here a made-up one."""
+    text = F.concat(F.lit("name_"), F.col("id"), F.when(F.col("id") % 2 == 0, " password = hunter2.hunter2.hunter2").otherwise(""))
+    samples = secrets.labelled_samples(spark.range(5000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    found = {kind: samples.where(F.col("is_secret") == kind) for kind in (True, False)}
+    assert {row["value"] for row in found[False].collect()} == {f"name_{i}" for i in range(5000)}
+    assert found[True].count() == 2500
+
+
 def test_masking(spark):
     docs = secrets.find(documents(spark, TEXTS), None)
     rows = docs.select("doc_id", secrets.masked(F.col("text"), F.col("found")).alias("text")).where("doc_id is not null").collect()
