@@ -13,7 +13,12 @@ Replacing tables never empties them first.  New rows are written to side tables
 ``<name>__next``.  When all of them are complete, a view ``<name>__ready`` that
 lists them is created; that is the moment of the change.  Then each old table is
 dropped and its side table renamed into its place.  A failure before that moment
-leaves all previous tables as they were; after it, the next job finishes the swap.
+leaves all previous tables as they were; after it, the next job finishes the swap
+before it writes any side table of its own.
+
+The number of files and buckets follows the number of rows, and no task writes all
+rows of a frequent race name: adaptive execution splits such a bucket over several
+tasks, each of which writes a sorted file of it.
 """
 
 from __future__ import annotations
@@ -46,6 +51,9 @@ DERIVED_TABLES = {
 
 BUCKET_COLUMN = "grand_prix"
 
+# Rows that a file of a sorted table, and a bucket of a derived one, should hold at most.
+ROWS_PER_FILE = 4_000_000
+
 # Endings of the tables that wait to replace others, and of the views that list complete ones.
 SIDE, READY = "__next", "__ready"
 
@@ -78,10 +86,22 @@ def recreate_mart_tables(spark: SparkSession, database: str) -> None:
         create_table(spark, qualified(database, table), schema)
 
 
-def sort_for_storage(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition on ``keys`` and sort each partition: one file per disjoint key range."""
-    n = partitions or shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+def sort_for_storage(df: DataFrame, keys: list[str], rows: int | None = None) -> DataFrame:
+    """Range-partition on ``keys`` and sort each partition: one file per disjoint key range.
+
+    ``rows`` is the number of rows of ``df``, counted if not given.  There are enough
+    partitions to keep files within ``ROWS_PER_FILE``; small ones are merged when
+    adaptive execution has measured them.
+    """
+    needed = -(-(df.count() if rows is None else rows) // ROWS_PER_FILE)
+    enough = needed <= shuffle_partitions(df.sparkSession)
+    ranged = df.repartitionByRange(*keys) if enough else df.repartitionByRange(needed, *keys)
+    return ranged.sortWithinPartitions(*keys)
+
+
+def bucket_count(rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: a power of two, so that it seldom changes as the table grows."""
+    return 1 << max(0, -(-rows // ROWS_PER_FILE) - 1).bit_length()
 
 
 def by_name(df: DataFrame, table_columns: list[str]) -> DataFrame:
@@ -107,9 +127,12 @@ def split_name(table: str) -> tuple[str, str]:
 def swap_in(spark: SparkSession, table: str, write_next: Callable[[str], None], swap: bool = True) -> None:
     """Replace ``table`` by what ``write_next`` writes into the side table it is given.
 
-    Without ``swap`` the side table waits for ``swap_all``.
+    Without ``swap`` the side table waits for ``swap_all``; the caller has then
+    finished interrupted swaps, whose side tables may be the only complete copies.
     """
     database, name = split_name(table)
+    if swap:
+        complete_swaps(spark, database)
     side = qualified(database, name + SIDE)
     spark.sql(f"DROP TABLE IF EXISTS {side}")
     write_next(side)
@@ -179,16 +202,17 @@ def write_bucketed(
 ) -> None:
     """Swap in ``table``: ``columns`` of ``df`` bucketed on ``grand_prix``, sorted by ``sort_by``.
 
-    The rows are hash-partitioned on the bucket column into exactly ``buckets``
-    partitions first, so each task writes one bucket file.
+    ``buckets`` follows the number of rows if not given.  Each bucket starts as one
+    partition; adaptive execution splits large ones, so that a frequent race name is
+    written by several tasks, and merges small ones.
     """
     spark = df.sparkSession
-    n = buckets or shuffle_partitions(spark)
+    n = buckets or bucket_count(df.count())
 
     def write(side: str) -> None:
         (
             df.select(*columns)
-            .repartition(n, BUCKET_COLUMN)
+            .hint("rebalance", n, F.col(BUCKET_COLUMN))
             .write.mode("overwrite")
             .format("parquet")
             .bucketBy(n, BUCKET_COLUMN)
@@ -233,13 +257,19 @@ def row_counts(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
 
 
 def refresh_derived(spark: SparkSession, database: str, buckets: int | None = None) -> DataFrame:
-    """Rewrite the six derived tables from the stored ``gp_results`` table."""
+    """Rewrite the six derived tables from the stored ``gp_results`` table, all or none."""
     complete_swaps(spark, database)
-    gp = spark.table(qualified(database, "gp_results"))
-    run_concurrently(lambda name=name: write_derived(gp, database, name, buckets) for name in DERIVED_TABLES)
+    write_all_derived(spark.table(qualified(database, "gp_results")), database, buckets)
+    swap_all(spark, database, list(DERIVED_TABLES))
     return row_counts(spark, {name: qualified(database, name) for name in DERIVED_TABLES})
 
 
+def write_all_derived(gp: DataFrame, database: str, buckets: int | None = None) -> None:
+    """Write the side tables of the six derived tables from a stored results mart."""
+    n = buckets or bucket_count(gp.count())
+    run_concurrently(lambda name=name: write_derived(gp, database, name, n, swap=False) for name in DERIVED_TABLES)
+
+
 def store_gp_results(spark: SparkSession, gp: DataFrame, database: str) -> DataFrame:
     """Store the results mart sorted by (season, grand_prix) and read it back."""
     table = qualified(database, "gp_results")

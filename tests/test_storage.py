@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import contextmanager
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from racemart import jobs
 from racemart.plans import refresh, storage
@@ -198,6 +200,78 @@ def test_interrupted_swap_is_finished_and_unfinished_tables_are_not_used(spark,
     assert (spark.table(stored("a")).first().id, spark.table(stored("b")).first().id) == (2, 3)
 
 
+GP_ROW = "season INT, grand_prix STRING, pos_num INT, points DOUBLE, driver STRING, driver_nation STRING, " \
+    "constructor STRING, constructor_nation STRING, status STRING"
+
+
+def mart_row(spark, season, name="GP"):
+    return spark.createDataFrame([(season, name, 1, 1.0, "a", "b", "c", "d", "e")], GP_ROW)
+
+
+@pytest.mark.parametrize("writer", ["sorted", "derived"])
+def test_writers_first_finish_a_swap_stopped_between_drop_and_rename(spark, database, writer):
+    write = {
+        "sorted": lambda rows: storage.store_gp_results(spark, rows, database),
+        "derived": lambda rows: storage.write_derived(rows, database, "driver_points"),
+    }[writer]
+    table = storage.qualified(database, {"sorted": "gp_results", "derived": "driver_points"}[writer])
+    write(mart_row(spark, 2001, "first"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(storage, "finish_swap", lambda *args: None)
+        write(mart_row(spark, 2002, "second"))
+    spark.sql(f"DROP TABLE {table}")
+    # Rows that cannot be computed.
+    failing = mart_row(spark, 2003).withColumn("grand_prix", F.expr("raise_error('unreadable')").cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        write(failing)
+    assert [row.grand_prix for row in spark.table(table).collect()] == ["second"]
+    write(mart_row(spark, 2004, "third"))
+    assert [row.grand_prix for row in spark.table(table).collect()] == ["third"]
+
+
+def test_frequent_race_name_is_written_by_several_tasks(spark, database):
+    rows = spark.range(0, 400_000, numPartitions=8).select(
+        F.lit(2001).alias("season"),
+        F.when(F.col("id") % 10 == 0, F.concat(F.lit("rare "), F.col("id") % 97)).otherwise("frequent").alias("grand_prix"),
+        F.xxhash64("id").cast("string").alias("driver"),
+        F.col("id").cast("double").alias("points"),
+    )
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}
+    with conf(spark, small):
+        storage.write_derived(rows, database, "driver_points", buckets=4)
+    table = storage.qualified(database, "driver_points")
+    holding = 0
+    for path in data_files(spark, table):
+        read = pq.read_table(path).to_pydict()
+        holding += "frequent" in read["grand_prix"]
+        assert read["driver"] == sorted(read["driver"])
+    assert holding > 1
+    assert bag(spark.table(table)) == bag(rows.select("driver", "grand_prix", "points"))
+    plan = spark.table(table).groupBy("grand_prix").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+
+
+def test_files_and_buckets_follow_the_number_of_rows(spark, monkeypatch):
+    assert [storage.bucket_count(n * storage.ROWS_PER_FILE) for n in (0, 1, 2, 3, 5, 1000)] == [1, 1, 2, 4, 8, 1024]
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", 10)
+    rows = spark.range(1000)
+    with conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert storage.sort_for_storage(rows, ["id"]).rdd.getNumPartitions() == 100
+
+
+@contextmanager
+def conf(spark, settings):
+    """Session settings that hold inside the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def test_preview_returns_at_most_n_rows_of_the_table(spark, sf001):
     races = jobs.raw_tables(spark, sf001).races
     shown = preview(races, 20)
