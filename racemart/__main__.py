@@ -5,6 +5,7 @@
     python -m racemart stage <raw_folder> <staging_folder>
     python -m racemart load <staging_folder> <database>
     python -m racemart refresh-seasons <raw_folder> <table> <season> [<season> ...]
+    python -m racemart refresh-changed <raw_folder> <table> <state_table>
     python -m racemart jdbc-scan <url> <table> [--user U] [--password-env VAR] [--split COL --partitions N]
     python -m racemart export <raw_folder> <url> [--user U] [--password-env VAR] [--driver CLASS] [--connections N]
     python -m racemart database-refresh <source_url> <url> <staging_folder> [--source-user U]
@@ -68,6 +69,10 @@ def main(argv: list[str] | None = None) -> int:
     seasons.add_argument("raw_folder")
     seasons.add_argument("table")
     seasons.add_argument("seasons", nargs="+", type=int)
+    changed = sub.add_parser("refresh-changed")
+    changed.add_argument("raw_folder")
+    changed.add_argument("table")
+    changed.add_argument("state_table")
     scan = sub.add_parser("jdbc-scan")
     scan.add_argument("url")
     scan.add_argument("table")
@@ -112,12 +117,19 @@ def main(argv: list[str] | None = None) -> int:
             refresh.load_warehouse(spark, args.staging, args.database).show()
         elif args.command == "refresh-seasons":
             from racemart.plans import refresh
+            from racemart.plans.seasons import create_season_table
             from racemart.sources.raw import read_raw_tables
 
             if not spark.catalog.tableExists(args.table):
-                refresh.create_season_table(spark, args.table)
+                create_season_table(spark, args.table)
             raw = read_raw_tables(spark, args.raw_folder)
             refresh.season_overwrite_refresh(spark, raw, args.table, args.seasons).groupBy("season").count().show()
+        elif args.command == "refresh-changed":
+            from racemart.plans.seasons import refresh_changed_seasons
+            from racemart.sources.raw import read_raw_tables
+
+            raw = read_raw_tables(spark, args.raw_folder)
+            refresh_changed_seasons(spark, raw, args.table, args.state_table).orderBy("season").show(1000)
         elif args.command == "export":
             from racemart.plans import refresh
             from racemart.sources.raw import read_raw_tables

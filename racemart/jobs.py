@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racemart.operators import laps, marts, quality, races, summaries
+from racemart.operators import laps, marts, quality, races, stints, summaries
 from racemart.operators.filters import filter_classified as _filter_classified
 from racemart.operators.joins import DEFAULT_BROADCAST_ROWS
 from racemart.operators.filters import filter_timed_laps as _filter_timed_laps
@@ -240,3 +240,8 @@ def points_finish_model(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = raw_tables(spark, folder)
     return model(raw.results, raw.races, raw.constructors)
+
+
+def stint_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's race, split into stretches of steady pace."""
+    return stints.stint_segmentation(raw_tables(spark, folder).lap_times)

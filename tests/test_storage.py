@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from racemart import jobs
-from racemart.plans import refresh, storage
+from racemart.plans import refresh, seasons, storage
 from racemart.schemas import SchemaError
 from racemart.sources.parquet import preview, read_parquet_glob, write_parquet
 from racemart.sources.raw import RawTables, read_raw_tables
@@ -133,7 +133,7 @@ def test_parquet_sink_refuses_existing_path_unless_replacing(spark, scratch, sf0
 
 def test_season_overwrite_touches_only_named_seasons(spark, sf001, database):
     table = storage.qualified(database, "by_season")
-    refresh.create_season_table(spark, table)
+    seasons.create_season_table(spark, table)
     gp = jobs.gp_results(spark, sf001)
     storage.insert_rows(gp, table)
     raw = jobs.raw_tables(spark, sf001)
