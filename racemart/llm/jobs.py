@@ -8,7 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racemart.llm import decontamination, neighbours, packing, quality, repeats, secrets, simhash, toxicity, urls, warc
+from racemart.llm import decontamination, lexical, neighbours, packing, quality, repeats, secrets, simhash, toxicity, urls, warc
 from racemart.llm.labelled import held_out, training_rows
 from racemart.session import new_folder
 
@@ -104,3 +104,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once long strings that occur elsewhere are removed."""
     cut = repeats.remove_repeats(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return lexical.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
