@@ -8,7 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racemart.llm import decontamination, lexical, neighbours, packing, quality, repeats, secrets, simhash, toxicity, urls, warc
+from racemart.llm import conversations, decontamination, lexical, neighbours, packing, quality, repeats, secrets, simhash, toxicity, urls, warc
 from racemart.llm.labelled import held_out, training_rows
 from racemart.session import new_folder
 
@@ -109,3 +109,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     return lexical.rank(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def conversation_openings(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every opening that conversations share, what sharing it saves, and who ends there."""
+    tree = conversations.prefix_tree(turns, ids)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return tree.nodes.join(conversations.ends_digests(tree.ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", nobody).alias("ends_sha256"),
+    )
