@@ -8,7 +8,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racemart.llm import conversations, decontamination, lexical, neighbours, packing, quality, repeats, secrets, simhash, toxicity, urls, warc
+from racemart.llm import conversations, decontamination, lexical, neighbours, packing, perplexity, quality, repeats, secrets, simhash, toxicity, urls, warc
 from racemart.llm.labelled import held_out, training_rows
 from racemart.session import new_folder
 
@@ -119,3 +119,13 @@ def conversation_openings(turns: DataFrame, ids: DataFrame) -> DataFrame:
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
         F.coalesce("ends_sha256", nobody).alias("ends_sha256"),
     )
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, learnt from six sevenths of the documents."""
+    docs = table(spark, folder, "documents")
+    model = perplexity.train(docs.where(~held_out("doc_id", 7, 2)))
+    return perplexity.score(docs, model).select(
+        "doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
