@@ -8,7 +8,9 @@ table of a few thousand log ratios, a size fixed by the alphabet.
 
 Positions are code points, end exclusive.  Spark has no function for the
 positions of all matches; splitting a text at the matches gives the gaps between
-them, and gaps and matches add up to positions.
+them, and gaps and matches add up to positions.  Lists are walked in parts of
+``PART`` entries and texts cut in blocks of ``BLOCK`` characters, so that the work grows
+with the text however long it is and however many secrets it holds.
 
 Defined results: a null or empty text has no secrets; with no samples of one kind
 only the fixed patterns find anything; repeated rows are scanned each.
@@ -17,6 +19,7 @@ only the fixed patterns find anything; repeated rows are scanned each.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +41,7 @@ PRIOR = 20.0
 # The codes of the candidates' characters, "+" to "z".
 _FIRST, _SIZE = 43, 80
 MASK = "[secret]"
+PART, BLOCK = 256, 4_096
 
 
 def match_spans(text: Column, pattern: str, group: int, least: int) -> tuple[Column, Column, Column]:
@@ -48,17 +52,34 @@ def match_spans(text: Column, pattern: str, group: int, least: int) -> tuple[Col
     return F.when(hit, F.split(text, pattern, -1)).otherwise(none), *found
 
 
-def placed(gaps: Column, matches: Column) -> Column:
-    """``array<struct<start, end>>`` of the matches."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+def running(items: Column, kind: str, start: Column, step: Callable[[Column, Column], Column], value: Callable[[Column, Column], Column]) -> Column:
+    """``value(state, item)``, of type ``kind``, for every item; the integer state runs from ``start`` by ``step``."""
+    none = F.array().cast(f"array<{kind}>")
+
+    def one(state: Column, item: Column) -> Column:
+        return F.struct(step(state["at"], item).alias("at"), F.concat(state["out"], F.array(value(state["at"], item))).alias("out"))
+
+    def part(held: Column) -> Callable[[Column, Column], Column]:
+        def add(parts: Column, i: Column) -> Column:
+            first = F.struct(F.coalesce(F.get(parts, i - 1)["at"], start).alias("at"), none.alias("out"))
+            return F.concat(parts, F.array(F.aggregate(F.slice(held, i * PART + 1, PART), first, one)))
+
+        return add
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["match"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(begin.alias("start"), end.alias("end")))).alias("spans"))
+    def parts(held: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor(F.size(held) / PART).cast("int"))
+        return F.aggregate(places, F.array().cast(f"array<struct<at:int,out:array<{kind}>>>"), part(held))
 
+    # Naming the items inside a function keeps Spark from computing them anew for every part.
+    return F.flatten(F.get(F.transform(F.array(items), parts), F.lit(0))["out"])
+
+
+def placed(gaps: Column, matches: Column) -> Column:
+    """``array<struct<start, end>>`` of the matches."""
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("match"))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+    after = lambda at, pair: at + F.length(pair["gap"]) + F.length(pair["match"])
+    span = lambda at, pair: F.struct((at + F.length(pair["gap"])).alias("start"), after(at, pair).alias("end"))
+    return running(pairs, "struct<start:int,end:int>", F.lit(0), after, span)
 
 
 def log_ratios(samples: DataFrame) -> list[float] | None:
@@ -99,9 +120,29 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
 def ratio_of(value: Column, ratios: list[float]) -> Column:
     """The log-likelihood ratio of a string of the candidates' characters."""
     table = F.split(F.lit(",".join(f"{ratio:.5f}" for ratio in ratios)), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1))) - _FIRST
-    places = F.sequence(F.lit(1), F.length(value) - 1)
-    return F.aggregate(places, F.lit(0.0), lambda total, i: total + F.get(table, code(i) * _SIZE + code(i + 1)))
+    code = lambda pair, i: F.ascii(F.substring(pair, i, 1)) - _FIRST
+    pairs = F.regexp_extract_all(value, F.lit("(?=(..))"), F.lit(1))
+    return F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + F.get(table, code(pair, 1) * _SIZE + code(pair, 2)))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others; both are sorted by start, and the spans are disjoint."""
+    kind = "struct<start:int,rank:int,end:int,kind:string>"
+    tagged = lambda listed, judged: F.transform(listed, lambda s: F.struct(s["start"].alias("at"), F.lit(judged).alias("judged"), s.alias("span")))
+    merged = F.array_sort(F.concat(tagged(spans, True), tagged(others, False)))
+    # Forwards, a span is cleared if the others so far end before it; backwards, if those to come begin after it.
+    entry = f"struct<judged:boolean,clear:boolean,span:{kind}>"
+    forth = running(
+        merged, entry, F.lit(0),
+        lambda end, x: F.when(x["judged"], end).otherwise(F.greatest(end, x["span"]["end"])),
+        lambda end, x: F.struct(x["judged"].alias("judged"), (end <= x["span"]["start"]).alias("clear"), x["span"].alias("span")),
+    )
+    back = running(
+        F.reverse(forth), entry, F.lit(2**31 - 1),
+        lambda begin, x: F.when(x["judged"], begin).otherwise(x["span"]["start"]),
+        lambda begin, x: F.struct(x["judged"].alias("judged"), (x["clear"] & (begin >= x["span"]["end"])).alias("clear"), x["span"].alias("span")),
+    )
+    return F.transform(F.filter(back, lambda x: x["judged"] & x["clear"]), lambda x: x["span"])
 
 
 def find(docs: DataFrame, ratios: list[float] | None, base: str = "base", found: str = "found") -> DataFrame:
@@ -125,8 +166,9 @@ def find(docs: DataFrame, ratios: list[float] | None, base: str = "base", found:
 
     rows = rows.withColumn(base, F.array_sort(F.concat(*(spans(rank, kind) for rank, kind in enumerate(PATTERNS)))))
     if ratios:
-        apart = lambda span: ~F.exists(base, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        rows = rows.withColumn(found, F.array_sort(F.concat(base, F.filter(spans(len(PATTERNS), RANDOM), apart))))
+        rows = rows.withColumn("__judged", spans(len(PATTERNS), RANDOM))
+        both = (F.size("__judged") > 0) & (F.size(base) > 0)
+        rows = rows.withColumn(found, F.array_sort(F.concat(base, F.when(both, apart(F.col("__judged"), F.col(base))).otherwise(F.col("__judged")))))
     else:
         rows = rows.withColumn(found, F.col(base))
     return rows.select(*(F.col(f"`{name}`") for name in docs.columns), base, found)
@@ -139,12 +181,17 @@ def listed(spans: str) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span, or run of overlapping spans, replaced by ``MASK``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(MASK))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        covering = F.slice(blocks, first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+        return F.substring(F.array_join(covering, ""), start % BLOCK + 1, end - start)
+
+    def pieces(blocks: Column) -> Column:
+        before = lambda at, span: F.when(span["start"] >= at, F.concat(cut(blocks, at, span["start"]), F.lit(MASK))).otherwise("")
+        kept = running(spans, "string", F.lit(0), lambda at, span: F.greatest(at, span["end"]), before)
+        last = F.array_max(F.transform(spans, lambda span: span["end"]))
+        return F.concat(F.array_join(kept, ""), cut(blocks, last, F.length(text)))
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    return F.when(F.size(spans) == 0, text).otherwise(F.get(F.transform(F.array(blocks), pieces), F.lit(0)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,41 @@ def test_masking(spark):
     assert texts[0] == f"{sentence(1, 20)} [secret]' {sentence(2, 5)}"
     assert texts[1] == 'é😀 [secret]" token=abc [secret] [secret]'
     assert texts[4] == "" and texts[5] is None and texts[6] == TEXTS[6]
+
+
+def test_very_long_strings_and_very_many_secrets(spark):
+    """Both take seconds; the strings are random and made up for the test."""
+    draw = random.Random(9)
+    letters = string.ascii_letters + string.digits
+    image = "".join(draw.choices(letters + "+/", k=3_000_000))
+    hashes = ["".join(draw.choices("0123456789abcdef", k=32)) for _ in range(50_000)]
+    keys = [f"é id_{i} " + "".join(draw.choices(letters, k=30)) + f" password = x{i}.abcdef;" for i in range(2_000)]
+    texts = [f"src {image} end", "\n".join(hashes), "".join(keys)]
+    samples = spark.createDataFrame([(invented(draw, i % 2 == 0), i % 2 == 0) for i in range(400)], "value string, is_secret boolean")
+    docs = secrets.find(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), secrets.log_ratios(samples))
+    start = time.monotonic()
+    rows = docs.select("doc_id", "found", secrets.masked(F.col("text"), F.col("found")).alias("masked")).orderBy("doc_id").collect()
+    assert time.monotonic() - start < 60
+    spans = [[(span["kind"], span["start"], span["end"]) for span in row["found"]] for row in rows]
+    assert spans[0] == [("random", 4, 4 + len(image))]
+    assert spans[1] == [("hex", 33 * i, 33 * i + 32) for i in range(len(hashes))]
+    assert rows[0]["masked"] == "src [secret] end" and rows[1]["masked"] == "\n".join(["[secret]"] * len(hashes))
+    for (kind, low, high), after in zip(spans[2], [*spans[2][1:], ("", len(texts[2]), 0)]):
+        assert high <= after[1] and kind in ("assign", "random")
+    expected_text, at = "", 0
+    for _, low, high in spans[2]:
+        expected_text, at = expected_text + texts[2][at:low] + "[secret]", high
+    assert rows[2]["masked"] == expected_text + texts[2][at:] and len(spans[2]) > 3_500
+
+
+def test_spans_apart_from_others(spark):
+    draw = random.Random(4)
+    rows = []
+    for i in range(40):
+        cuts = sorted(draw.sample(range(400), 120))
+        spans = [(a, 3, b, "x") for a, b in zip(cuts[::2], cuts[1::2])]
+        others = sorted((a, 0, a + draw.randint(1, 30), "y") for a in draw.sample(range(400), draw.randint(0, 12)))
+        rows.append((spans, others))
+    kind = "array<struct<start:int,rank:int,end:int,kind:string>>"
+    for row in spark.createDataFrame(rows, f"a {kind}, b {kind}").select("a", "b", secrets.apart(F.col("a"), F.col("b")).alias("kept")).collect():
+        assert sorted(row["kept"]) == [a for a in row["a"] if not any(b["start"] < a["end"] and a["start"] < b["end"] for b in row["b"])]
