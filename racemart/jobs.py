@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from racemart.operators import laps, marts, quality, races, stints, summaries
+from racemart.operators import careers, laps, marts, podiums, quality, races, stints, summaries
 from racemart.operators.filters import filter_classified as _filter_classified
 from racemart.operators.joins import DEFAULT_BROADCAST_ROWS
 from racemart.operators.filters import filter_timed_laps as _filter_timed_laps
@@ -245,3 +245,27 @@ def points_finish_model(spark: SparkSession, folder: str) -> DataFrame:
 def stint_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Every driver's race, split into stretches of steady pace."""
     return stints.stint_segmentation(raw_tables(spark, folder).lap_times)
+
+
+def form_before_race(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.form_before_race(raw_tables(spark, folder))
+
+
+def winning_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return careers.winning_streaks(raw_tables(spark, folder))
+
+
+def points_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.points_cube(gp_results(spark, folder))
+
+
+def podium_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Sets of drivers who shared at least three podiums."""
+    raw = raw_tables(spark, folder)
+    return podiums.podium_groups(raw.results, raw.races, raw.drivers)
+
+
+def driver_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every driver's influence by whom they beat."""
+    raw = raw_tables(spark, folder)
+    return podiums.driver_influence(raw.results, raw.races, raw.drivers)

@@ -10,28 +10,23 @@ The first sum fixes the scale (the mean strength is 1) and keeps drivers with fe
 
 Every round improves all strengths at once (minorise-maximise): ``s`` becomes
 ``(1 + races placed) / (1 + sum of 1/t over the places the driver was still in the running for)``.
-Rounds alone converge slowly, so each starts from the mix of earlier results whose changes
-cancel best (Anderson acceleration).  A round is one join, two windows over single races
-and one aggregation; only the products of changes, a few dozen numbers, reach the driver.
+A round is one join, two windows over single races and one aggregation.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racemart.operators.joins import DEFAULT_BROADCAST_ROWS, fits, lookup_join
+from racemart.operators.iteration import fixed_point
+from racemart.operators.joins import lookup_join
 from racemart.schemas import INT, LONG, check_columns
 from racemart.session import discard, materialize
 
 # Seasons at the end that are predicted, not learnt from.
 HELD_OUT_SEASONS = 3
-# Rounds stop when no strength changes by a larger share; at most so many are made.
+# The largest share by which a strength may still change between rounds.
 TOLERANCE = 1e-9
-MAX_ROUNDS = 500
-# Earlier results that a round may mix.
-MEMORY = 10
 
 
 def race_places(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -42,67 +37,24 @@ def race_places(results: DataFrame, races: DataFrame) -> DataFrame:
     return lookup_join(places, seasons, "raceId").select("raceId", "season", "driverId", "place")
 
 
-def _mixed(weights: list[float]) -> Column:
-    """The weighted sum of the results that a driver's row remembers."""
-    return sum((F.lit(w) * F.col("results")[k] for k, w in enumerate(weights)), F.lit(0.0))
-
-
-def _weights(state: DataFrame, remembered: int) -> tuple[list[float], float]:
-    """Weights, summing to 1, that make the mixed change least; and the last round's largest change."""
-    last = F.col("changes")[remembered - 1]
-    apart = [last - F.col("changes")[k] for k in range(remembered - 1)]
-    pairs = [(i, j) for i in range(remembered - 1) for j in range(i, remembered - 1)]
-    row = state.agg(
-        F.max(F.abs(last)), *[F.sum(a * last) for a in apart], *[F.sum(apart[i] * apart[j]) for i, j in pairs]
-    ).first()
-    largest = row[0] or 0.0
-    if remembered == 1 or not largest:
-        return [0.0] * (remembered - 1) + [1.0], largest
-    products = np.zeros((remembered - 1, remembered - 1))
-    for (i, j), value in zip(pairs, row[remembered:]):
-        products[i, j] = products[j, i] = value
-    earlier = np.linalg.lstsq(products, np.array(row[1:remembered]), rcond=1e-14)[0]
-    return [*earlier.tolist(), 1.0 - float(earlier.sum())], largest
-
-
 def strengths(places: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(driverId, strength)`` of every driver placed in ``places`` (raceId, driverId, place)."""
     placed = materialize(places.where(F.col("place").isNotNull()).select("raceId", "driverId", "place"), "placed")
-    empty = F.array().cast("array<double>")
-    state = materialize(
-        placed.groupBy("driverId").agg(F.count(F.lit(1)).alias("races")).select("*", empty.alias("results"), empty.alias("changes")),
-        "strengths",
-    )
-    small = fits(state, DEFAULT_BROADCAST_ROWS)
     worse_or_equal = Window.partitionBy("raceId").orderBy(F.desc("place"))
     better_or_equal = Window.partitionBy("raceId").orderBy("place")
-    weights: list[float] = []
-    for _ in range(MAX_ROUNDS):
-        start = state.withColumn("log_strength", _mixed(weights))
-        running = (
-            lookup_join(placed, start.select("driverId", F.exp("log_strength").alias("s")), "driverId", small=small)
-            .withColumn("share", 1 / F.sum("s").over(worse_or_equal))
+
+    def improve(logs: DataFrame, small: bool) -> DataFrame:
+        return (
+            lookup_join(placed, logs, "driverId", small=small)
+            .withColumn("share", 1 / F.sum(F.exp("value")).over(worse_or_equal))
             .withColumn("shares", F.sum("share").over(better_or_equal))
             .groupBy("driverId")
-            .agg(F.sum("shares").alias("shares"))
-        )
-        result = F.log((1 + F.col("races")) / (1 + F.col("shares")))
-        remember = lambda column, value: F.slice(F.concat(column, F.array(value)), -min(len(weights) + 1, MEMORY), MEMORY)
-        following = materialize(
-            lookup_join(start, running, "driverId", small=small).select(
-                "driverId", "races",
-                remember("results", result).alias("results"),
-                remember("changes", result - F.col("log_strength")).alias("changes"),
-            ),
-            "strengths",
+            .agg(F.log((1 + F.count(F.lit(1))) / (1 + F.sum("shares"))).alias("result"))
         )
-        discard(state)
-        state = following
-        weights, largest = _weights(state, min(len(weights) + 1, MEMORY))
-        if largest <= tolerance:
-            break
+
+    found = fixed_point(placed.select("driverId").distinct(), "driverId", improve, 0.0, tolerance)
     discard(placed)
-    return state.select("driverId", F.exp(F.element_at("results", -1)).alias("strength"))
+    return found.select("driverId", F.exp("value").alias("strength"))
 
 
 def win_probabilities(places: DataFrame, rated: DataFrame) -> DataFrame:

@@ -143,6 +143,20 @@ def points_by_constructor_season(gp: DataFrame) -> DataFrame:
     return points_by_season(gp, "constructor")
 
 
+def points_cube(gp: DataFrame) -> DataFrame:
+    """Points and results for every way to keep or merge season, constructor and driver nationality.
+
+    ``all_seasons``, ``all_constructors`` and ``all_nations`` mark subtotals; a NULL without its
+    mark stands for results where the value is missing.  Only totals of all three reach the cube.
+    """
+    kept = {"season": "all_seasons", "constructor": "all_constructors", "driver_nation": "all_nations"}
+    finest = gp.groupBy(*kept).agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("n"))
+    merged = [(F.grouping(name) == 1).alias(mark) for name, mark in kept.items()]
+    cube = finest.cube(*kept).agg(*merged, F.sum("points").alias("total_points"), F.sum("n").alias("results"))
+    # Without any result there is no grand total either.
+    return cube.where(F.col("results") > 0).select(*kept, *kept.values(), "total_points", "results")
+
+
 def best_finish_by_driver_grand_prix(gp: DataFrame) -> DataFrame:
     """Best finish, starts and wins per (driver, race name)."""
     return gp.groupBy("driver", "grand_prix").agg(
@@ -229,6 +243,14 @@ FROM gp_results GROUP BY constructor, season""",
     _MART,
 )
 
+POINTS_CUBE_SQL = with_marts(
+    """SELECT season, constructor, driver_nation, grouping(season) = 1 AS all_seasons,
+       grouping(constructor) = 1 AS all_constructors, grouping(driver_nation) = 1 AS all_nations,
+       sum(points) AS total_points, count(*) AS results
+FROM gp_results GROUP BY CUBE (season, constructor, driver_nation) HAVING count(*) > 0""",
+    ("gp_results", GP_RESULTS_SQL),
+)
+
 BEST_FINISH_BY_DRIVER_GRAND_PRIX_SQL = with_marts(
     """SELECT driver, grand_prix, min(pos_num) AS best_pos, count(*) AS starts,
        count(*) FILTER (WHERE pos_num = 1) AS wins

@@ -8,7 +8,7 @@ import pytest
 
 from racemart import jobs
 from racemart.functions.sql import sql_string
-from racemart.operators import filters, graph, laps, marts, quality, races, summaries
+from racemart.operators import careers, filters, graph, laps, marts, quality, races, summaries
 from racemart.plans import reports
 from tests.conftest import assert_same_bag, duck_over
 
@@ -57,6 +57,9 @@ PLAIN = {
     "race_coverage_report": (jobs.race_coverage_report, races.RACE_COVERAGE_REPORT_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, races.TEAMMATE_HEAD_TO_HEAD_SQL),
     "championship_lead_timeline": (jobs.championship_lead_timeline, races.CHAMPIONSHIP_LEAD_TIMELINE_SQL),
+    "form_before_race": (jobs.form_before_race, careers.FORM_BEFORE_RACE_SQL),
+    "winning_streaks": (jobs.winning_streaks, careers.WINNING_STREAKS_SQL),
+    "points_cube": (jobs.points_cube, summaries.POINTS_CUBE_SQL),
     "lap_time_mismatches": (jobs.lap_time_mismatches, laps.LAP_TIME_MISMATCHES_SQL),
 }
 
