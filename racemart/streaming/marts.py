@@ -12,14 +12,16 @@ and rows are never lost or doubled.  Aggregate streams keep their totals in the
 state store (no watermark: late rows for old seasons still update them) and
 rewrite the complete, small result table on every batch.
 
-Arriving mart files are checked one by one against the required raw columns;
-a file that lacks one is recorded in the reject folder and its rows are skipped.
+Arriving mart files are checked one by one against the required raw columns and
+their types before any row is read; a file that fails is recorded in the reject
+folder and left out.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,19 +93,22 @@ def _mart_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        tagged = batch.withColumn("__file", F.input_file_name())
-        files = [r[0] for r in tagged.select("__file").distinct().collect()]
-        bad = [f for f in files if not file_has_columns(session, f, required)]
+        files = [unquote(r[0]) for r in batch.distinct().collect()]
+        good = [f for f in files if file_has_columns(session, f, required)]
+        bad = sorted(set(files) - set(good))
         if bad:
             rejected = session.createDataFrame([(f, batch_id) for f in bad], "file STRING, batch_id LONG")
             rejected.write.mode("overwrite").parquet(f"{rejects.rstrip('/')}/batch_id={batch_id}")
-            tagged = tagged.where(~F.col("__file").isin(bad))
-        mart = build(with_stream(dims, raw_name, tagged.drop("__file")))
+        arrived = session.read.schema(required_schema(raw_name))
+        rows = arrived.parquet(*good) if good else session.createDataFrame([], required_schema(raw_name))
+        mart = build(with_stream(dims, raw_name, rows))
         out = mart.select("*", F.lit(stream_id).alias(STREAM_COLUMN), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
         out.write.insertInto(table, overwrite=True)
 
+    # The stream itself reads no column: one of a wrong type would stop it.
     return (
         read_raw_stream(spark, folder, raw_name)
+        .select(F.input_file_name().alias("file"))
         .writeStream.foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

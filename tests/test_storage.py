@@ -79,7 +79,8 @@ def test_full_refresh_twice_gives_same_tables(spark, scratch, database):
     assert first == second
     assert first["gp_results"] == 7 and first["circuits_laps"] == 4
     assert all(first[name] == 7 for name in storage.DERIVED_TABLES)
-    quarantined = spark.read.parquet(os.path.join(staging, refresh.QUARANTINE_FOLDER))
+    quarantined = spark.read.parquet(os.path.join(staging, refresh.QUARANTINE))
+    assert bag(spark.table(storage.qualified(database, refresh.QUARANTINE))) == bag(quarantined)
     assert sorted(r.reason for r in quarantined.collect()) == sorted(
         ["unclassified", "unknown_race", "unknown_driver", "unknown_constructor", "unknown_status", "unknown_driver"]
     )
@@ -293,6 +294,18 @@ def test_stage_marts_with_missing_column_writes_nothing(spark, scratch):
     assert not os.path.exists(staging)
 
 
+def test_unreadable_source_leaves_earlier_staging(spark, scratch, small):
+    staging = os.path.join(scratch, "staging-" + uuid.uuid4().hex[:6])
+    refresh.stage_marts(spark, small, staging)
+    before = {mart: bag(refresh.read_staged(spark, staging, mart)) for mart in ("gp_results", "circuits_laps")}
+    # Laps whose files can be opened, but fail while they are read.
+    failing = small.lap_times.withColumn("milliseconds", F.expr("CAST(raise_error('unreadable') AS INT)"))
+    broken = RawTables(lambda name: failing if name == "lap_times" else small.table(name))
+    with pytest.raises(Exception, match="unreadable"):
+        refresh.stage_marts(spark, broken, staging)
+    assert {mart: bag(refresh.read_staged(spark, staging, mart)) for mart in before} == before
+
+
 def test_command_line_exits_with_status_one_on_error(scratch):
     import subprocess
     import sys

@@ -40,6 +40,10 @@ def test_results_stream_restarts_without_loss_or_doubling(spark, sf001, scratch)
     bad = os.path.join(folder, "bad")
     raw.results.drop("position").limit(30).coalesce(1).write.parquet(bad)
     waves[-1] += [os.path.join(bad, f) for f in os.listdir(bad) if f.endswith(".parquet")]
+    # Another with points as text, which cannot even be read as numbers.
+    wrong = os.path.join(folder, "wrong")
+    raw.results.withColumn("points", F.lit("ten")).limit(30).coalesce(1).write.parquet(wrong)
+    waves[0] += [os.path.join(wrong, f) for f in os.listdir(wrong) if f.endswith(".parquet")]
     for wave in waves:
         move_into(wave, landing)
         streams.stream_results_to_gp_results(spark, landing, raw, table, checkpoint, rejects).awaitTermination()
@@ -47,7 +51,7 @@ def test_results_stream_restarts_without_loss_or_doubling(spark, sf001, scratch)
     streams.stream_results_to_gp_results(spark, landing, raw, table, checkpoint, rejects).awaitTermination()
     stored = streams.read_mart_table(spark, table, GP_RESULTS)
     assert normalized(stored.collect()) == normalized(marts.gp_results(raw).collect())
-    assert spark.read.parquet(rejects).count() == 1
+    assert spark.read.parquet(rejects).count() == 2
 
 
 def test_two_streams_share_a_table(spark, sf001, scratch):
