@@ -14,8 +14,10 @@ is the budget of the whole ring.
 
 Equal fingerprints are merged before any comparison.  Fingerprints that share a
 key are compared inside a task, and only a spanning star of each linked group
-leaves it, never its pairs.  A key held by very many fingerprints is cut into
-parts, and each pair of parts is compared by a task of its own.
+leaves it, never its pairs.  A key held by very many fingerprints is made longer by
+the chain's third segment, in which they may differ in one bit: each fingerprint then
+has one key for every bit of it, without that bit.  What is still crowded is cut into
+parts, and each pair of parts is compared by itself.  A task holds one such group at a time.
 
 Defined results: a null or empty text has fingerprint zero and links like any
 other; repeated rows give repeated result rows; a null id is never a component's
@@ -136,35 +138,68 @@ def unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 def fingerprint_links(distinct: DataFrame, max_bits: int, part_rows: int = PART_ROWS) -> DataFrame:
     """``(bits, star)``: fingerprints with the same ``star`` are connected by links of at most ``max_bits`` bits."""
     masks, _ = ring(max_bits)
-    two = [int(mask.astype(np.int64)) for mask in masks[min(2, len(masks) - 1)]]
-    starts = F.array(*[F.struct(F.lit(i).alias("start"), F.col("bits").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(two)])
-    keyed = distinct.select("bits", F.inline(starts))
+    signed = lambda mask: int(np.uint64(mask).astype(np.int64))
+    masked = lambda mask: F.col("bits").bitwiseAND(F.lit(signed(mask))).alias("key")
+    short = [(start, mask) for start, mask in enumerate(masks[min(2, len(masks) - 1)])]
+    keyed = distinct.select("bits", F.inline(F.array(*[F.struct(F.lit(i).alias("start"), F.lit(-1).alias("free"), masked(m)) for i, m in short])))
+    if max_bits:
+        many = keyed.groupBy("start", "key").count().where(F.col("count") > part_rows).select("start", "key", F.lit(True).alias("many"))
+        keyed = keyed.join(many, ["start", "key"], "left")
+        longer = F.lit(None)
+        for start, mask in short:
+            three = int(masks[3, start])
+            bits = [bit for bit in range(BITS) if (three ^ int(mask)) >> bit & 1]
+            keys = F.array(*[F.struct(F.lit(bit).alias("free"), masked(three ^ 1 << bit)) for bit in bits])
+            longer = F.when(F.col("start") == start, keys).otherwise(longer)
+        same = F.array(F.struct("free", "key"))
+        keyed = keyed.select("start", "bits", F.inline(F.when(F.col("many"), longer).otherwise(same)))
+    key = ["start", "free", "key"]
     crowded = (
-        keyed.groupBy("start", "key").count().where(F.col("count") > part_rows)
-        .select("start", "key", F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
+        keyed.groupBy(key).count().where(F.col("count") > part_rows)
+        .select(*key, F.ceil(F.col("count") / part_rows).cast("int").alias("parts"))
     )
     own = F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: other != F.col("own"))
     paired = F.transform(others, lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
     alone = F.array(F.struct(F.lit(0).alias("low"), F.lit(0).alias("high")))
+    group = [*key, "low", "high"]
     spread = (
-        keyed.join(crowded, ["start", "key"], "left").withColumn("own", own)
-        .select("start", "key", "bits", F.inline(F.when(F.col("parts").isNull(), alone).otherwise(paired)))
-        .repartition("start", "key", "low", "high")
+        keyed.join(crowded, key, "left").withColumn("own", own)
+        .select(*key, "bits", F.inline(F.when(F.col("parts").isNull(), alone).otherwise(paired)))
+        .repartition(*group).sortWithinPartitions(*group)
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if not parts:
-            return
-        start, key, bits, low, high = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
-        linked, star = linked_stars([high, low, key, start], start, bits.view(np.uint64), max_bits)
-        both = [np.concatenate([linked, star]).view(np.int64), np.concatenate([star, star]).view(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(values) for values in both], ["bits", "star"])
+        for rows in whole_groups(batches, group):
+            columns = {name: rows.column(name).to_numpy() for name in rows.column_names}
+            keys = [columns[name] for name in reversed(group)]
+            linked, star = linked_stars(keys, columns["start"], columns["bits"].view(np.uint64), max_bits)
+            both = [np.concatenate([linked, star]).view(np.int64), np.concatenate([star, star]).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(values) for values in both], ["bits", "star"])
 
     return spread.mapInArrow(run, "bits long, star long").distinct()
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], group: list[str]) -> Iterator[pa.Table]:
+    """The sorted rows of the batches, cut only where a group of equal ``group`` columns ends."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = np.logical_and.reduce([(values := batch.column(name).to_numpy()) == values[-1] for name in group])
+        begun = batch.num_rows - int(last.sum())
+        goes_on = held and all(held[-1].column(name)[-1] == batch.column(name)[0] for name in group)
+        if held and not goes_on:
+            yield pa.Table.from_batches(held)
+            held = []
+        if begun:
+            yield pa.Table.from_batches([*held, batch.slice(0, begun)])
+            held = []
+        held.append(batch.slice(begun))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def grouped(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """``(doc_id, key, bits, component, component_id)``; ``component`` tells groups apart even where ids repeat."""
     marked = materialize(fingerprints(docs, shingle), "fingerprints")

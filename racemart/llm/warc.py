@@ -7,11 +7,13 @@ applies the pushed-down predicates to them, and steps over the rest of the recor
 unless its payload is asked for: leave ``payload`` out of the schema to skip it.
 Records that other tools wrote, without that field, are inflated to find their end.
 
-Files are written under a temporary name by each task and moved into place when
-all tasks have succeeded, so failed or repeated tasks leave nothing behind.
+Files are written to a folder of this write alone and moved into place when all tasks
+have succeeded; then the folder goes, with all that failed or repeated tasks left in it.
 
-Defined results: a null payload is written as an empty one; null headers are left
-out and read back as null; an empty table gives a folder without records; pages
+Digests are written with the label ``sha1:``, as the standard asks, and read without it.
+
+Defined results: a null payload is written as an empty one; a record without an id
+gets a new one; other null headers are left out and read back as null; an empty table gives a folder without records; pages
 without an id are always responses, as are all rows of the id that the others revisit.
 """
 
@@ -24,6 +26,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -47,7 +50,9 @@ HEADERS = {
 }
 FILE_BYTES = 128 << 20
 _START_BYTES = 4096
-_PENDING = "_pending"
+_DATE, _PROFILE = "WARC-Date", "WARC-Profile"
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_LABEL = "sha1:"
 _BREAK = b"\r\n\r\n"
 _GZIP = "<4sIBBHccHI"  # magic and flags, time, two more flags, extra length, "s" "l", its length, record's compressed length
 
@@ -134,6 +139,7 @@ class WarcReader(DataSourceReader):
         head, _, block = data.partition(_BREAK)
         headers = parsed(head)
         values = {column: headers.get(name.lower()) for column, name in HEADERS.items()}
+        values["payload_digest"] = (values["payload_digest"] or "").removeprefix(_LABEL) or None
         wanted = all(values[column] in allowed for column, allowed in self.wanted)
         if end is None or wanted and "payload" in self.columns:
             while more():
@@ -152,10 +158,18 @@ class WarcReader(DataSourceReader):
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, path: str):
         self.path = path
+        self.pending = f"_pending-{uuid.uuid4().hex}"
+        self.date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+
+    def headers(self, row: dict, payload: bytes) -> dict[str, str | None]:
+        values = {name: row.get(column) for column, name in HEADERS.items()}
+        values[HEADERS["record_id"]] = row.get("record_id") or f"<urn:uuid:{uuid.uuid4()}>"
+        profile = _SAME_PAYLOAD if row["record_type"] == REVISIT else None
+        return values | {_DATE: self.date, _PROFILE: profile, HEADERS["payload_digest"]: _LABEL + digest(payload)}
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         system, folder = fs.FileSystem.from_uri(self.path)
-        system.create_dir(f"{folder}/{_PENDING}")
+        system.create_dir(f"{folder}/{self.pending}")
         names, file = [], None
         for batch in iterator:
             for start in range(0, batch.num_rows, 256):
@@ -164,24 +178,24 @@ class WarcWriter(DataSourceArrowWriter):
                         if file:
                             file.close()
                         names.append(f"{uuid.uuid4().hex}.warc.gz")
-                        file = system.open_output_stream(f"{folder}/{_PENDING}/{names[-1]}", compression=None)
+                        file = system.open_output_stream(f"{folder}/{self.pending}/{names[-1]}", compression=None)
                     payload = row["payload"] or b""
-                    values = {name: row.get(column) for column, name in HEADERS.items()}
-                    file.write(record(values | {HEADERS["payload_digest"]: digest(payload)}, payload))
+                    file.write(record(self.headers(row, payload), payload))
         if file:
             file.close()
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles | None]) -> None:
         system, folder = fs.FileSystem.from_uri(self.path)
-        system.create_dir(folder)
+        system.create_dir(f"{folder}/{self.pending}")
         for name in (name for message in messages if message for name in message.names):
-            system.move(f"{folder}/{_PENDING}/{name}", f"{folder}/{name}")
+            system.move(f"{folder}/{self.pending}/{name}", f"{folder}/{name}")
+        system.delete_dir(f"{folder}/{self.pending}")
 
     def abort(self, messages: list[WrittenFiles | None]) -> None:
         system, folder = fs.FileSystem.from_uri(self.path)
-        for name in (name for message in messages if message for name in message.names):
-            system.delete_file(f"{folder}/{_PENDING}/{name}")
+        if system.get_file_info(f"{folder}/{self.pending}").type == fs.FileType.Directory:
+            system.delete_dir(f"{folder}/{self.pending}")
 
 
 class WarcSource(DataSource):

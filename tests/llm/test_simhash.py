@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from racemart.llm import simhash
 from tests.llm.samples import documents, sentence
@@ -38,7 +40,25 @@ def test_matches_all_pairs(spark):
     assert {row["fingerprint"] for row in rows if row["doc_id"] in (4, 5, 6)} == {"0" * 16}
 
 
-@pytest.mark.parametrize("part_rows", [simhash.PART_ROWS, 5])
+def test_value_of_a_fingerprint():
+    """Against the definition, bit by bit: words A to Z in lower case, three at a time, XXH64 with seed 42."""
+    words = "the quick BROWN fox jumps over the lazy dog".lower().split()
+    hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]).encode(), 42) for i in range(len(words) - 2)]
+    bits = sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+    assert simhash.text_fingerprint("The quick\tBROWN fox  jumps over the lazy dog ", 3) % 2**64 == bits
+    assert simhash.text_fingerprint("Two words", 3) % 2**64 == xxhash.xxh64_intdigest(b"two words", 42)
+
+
+def test_groups_are_cut_only_where_they_end():
+    keys = [0] * 3 + [1] * 9 + [2, 3, 4] + [5] * 8
+    table = pa.table({"a": [7] * len(keys), "b": keys, "row": range(len(keys))})
+    for size in (1, 2, 4, 50):
+        parts = [part.column("b").to_pylist() for part in simhash.whole_groups(iter(table.to_batches(size)), ["a", "b"])]
+        assert [key for part in parts for key in part] == keys
+        assert sum(len(set(part)) for part in parts) == len(set(keys))
+
+
+@pytest.mark.parametrize("part_rows", [simhash.PART_ROWS, 20, 5])
 def test_links_of_crowded_keys(spark, part_rows):
     draw = random.Random(2)
     seeds = [draw.getrandbits(64) for _ in range(5)]

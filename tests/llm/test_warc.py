@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import gzip
 import os
+import re
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from racemart.llm import warc
 
 PAGES = [
@@ -56,3 +60,26 @@ def test_files_of_other_tools(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert spark.read.format("warc").load(archived(spark, scratch, [])).collect() == []
+
+
+def test_records_hold_what_the_standard_asks_for(spark, scratch):
+    folder = archived(spark, scratch, PAGES)
+    assert all(name.endswith(".warc.gz") for name in os.listdir(folder))
+    data = b"".join(gzip.open(os.path.join(folder, name)).read() for name in os.listdir(folder))
+    heads = [warc.parsed(b"WARC/1.1\r\n" + part.partition(b"\r\n\r\n")[0]) for part in data.split(b"WARC/1.1\r\n")[1:]]
+    assert len(heads) == len(PAGES)
+    for head in heads:
+        assert head["warc-record-id"].startswith("<urn:")
+        assert re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", head["warc-date"])
+        assert head["warc-payload-digest"].startswith("sha1:") and int(head["content-length"]) > 0
+        assert ("warc-profile" in head) == (head["warc-type"] == "revisit") == ("warc-refers-to" in head)
+
+
+def test_failed_write_leaves_nothing(spark, scratch):
+    warc.register(spark)
+    folder = os.path.join(scratch, f"warc-{uuid.uuid4().hex}")
+    rows = warc.records(spark.createDataFrame(PAGES, SCHEMA))
+    failing = rows.withColumn("payload", F.when(F.col("record_id") == "<urn:page:7>", F.expr("CAST(raise_error('unreadable') AS BINARY)")).otherwise(F.col("payload")))
+    with pytest.raises(Exception, match="unreadable"):
+        failing.write.format("warc").mode("append").save(folder)
+    assert not os.path.exists(folder) or os.listdir(folder) == []
