@@ -1,7 +1,9 @@
 """Benchmark passages in training documents: n-gram seeds, then Smith-Waterman alignment.
 
-Every word n-gram of a test item is a seed, common or rare: an edited copy may keep
-only common ones.  A seed joins a stretch of a document to an item, and a local
+Seeds are rare: from every word of a test item starts the shortest n-gram, of three words
+or more, that few places of the items share, so phrases that many items hold lead nowhere
+alone.  How often the documents hold an n-gram does not count, since copies would make
+their own seeds common.  A seed joins a stretch of a document to an item, and a local
 alignment of the stretch's words with the item's scores exact, edited and paraphrased
 copies alike.  Left out before aligning are only stretches that share too few words
 with the item to reach the least score.
@@ -13,7 +15,7 @@ Defined results: null or empty texts match nothing; a copy without ``SEED_WORDS`
 words of the item in a row is not found; copies of one item in a document do not
 overlap, the better one counts; items of fewer than
 ``SEED_WORDS`` words cannot be told from chance and match nothing; repeated items
-or documents are reported each; an empty table on either side gives an empty result.
+or documents are reported each, however often an item repeats; an empty table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ from pyspark.sql import functions as F
 
 from racemart.llm.batches import text_steps, texts
 
-SEED_WORDS = 3
+SEED_WORDS, LONGEST_SEED = 3, 8
+# Places in the items that a rare n-gram may have; a longest seed may have any number.
+RARE_PLACES = 4
 BLOCK_ITEMS = 20_000
 # Share of the best possible alignment score from which a stretch counts as a copy of the item.
 LEAST_SCORE = 0.5
@@ -50,6 +54,34 @@ def grams(words: list[str]) -> Iterator[tuple[str, ...]]:
     return zip(*(words[i:] for i in range(SEED_WORDS)))
 
 
+@dataclass
+class Seed:
+    """The ``(item, place)`` that an n-gram stands for, and whether longer ones that begin with it stand for more."""
+
+    places: list[tuple[int, int]]
+    longer: bool = False
+
+
+def rare_seeds(items: list[list[str]]) -> dict[tuple[str, ...], Seed]:
+    """The seeds of a block of items, given as words."""
+    seeds: dict[tuple[str, ...], Seed] = {}
+    waiting = [(item, place) for item, words in enumerate(items) for place in range(len(words) - SEED_WORDS + 1)]
+    for size in range(SEED_WORDS, LONGEST_SEED + 1):
+        found: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
+        for item, place in waiting:
+            found[tuple(items[item][place : place + size])].append((item, place))
+        waiting = []
+        for gram, places in found.items():
+            if len(places) <= RARE_PLACES or size == LONGEST_SEED:
+                seeds[gram] = Seed(places)
+                continue
+            # Places at the very end of an item have no longer n-gram.
+            last = [(item, place) for item, place in places if place + size == len(items[item])]
+            seeds[gram] = Seed(last, True)
+            waiting += [(item, place) for item, place in places if place + size < len(items[item])]
+    return seeds
+
+
 def align(item: np.ndarray, stretch: np.ndarray) -> tuple[int, int]:
     """Smith-Waterman: the best local score of two word sequences, and where it ends in ``stretch``."""
     best, end = 0, 0
@@ -103,7 +135,7 @@ class ItemIndex:
     """One block of test items: ids and words, and the ``(item, place)`` that each seed stands for."""
 
     items: list[tuple[int, list[str]]]
-    seeds: dict[tuple[str, ...], list[tuple[int, int]]]
+    seeds: dict[tuple[str, ...], Seed]
     least_score: float
 
     def copies(self, text: str) -> Iterator[tuple[int, float, int, int]]:
@@ -112,19 +144,29 @@ class ItemIndex:
         present = set(words)
         hits: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for at, gram in enumerate(grams(words)):
-            for item, place in self.seeds.get(gram, ()):
-                hits[item].append((at, place))
+            seed = self.seeds.get(gram)
+            while seed:
+                for item, place in seed.places:
+                    hits[item].append((at, place))
+                gram = tuple(words[at : at + len(gram) + 1])
+                seed = self.seeds.get(gram) if seed.longer and at + len(gram) <= len(words) else None
         for item, places in hits.items():
             item_id, item_words = self.items[item]
             most = MATCH * len(item_words)
             least = self.least_score * most
             if MATCH * sum(map(present.__contains__, item_words)) < least:
                 continue
+            near = [
+                (start, end) for start, end in stretches(places, len(item_words), len(words))
+                if MATCH * sum(map(set(words[start:end]).__contains__, item_words)) >= least
+            ]
+            if not near:
+                continue
             code = {word: i for i, word in enumerate(dict.fromkeys(item_words))}
             wanted = np.array([code[word] for word in item_words])
             seeds = [at for at, _ in places]
             found = set()
-            for start, end in stretches(places, len(item_words), len(words)):
+            for start, end in near:
                 found.update(aligned(wanted, np.array([code.get(word, -1) for word in words[start:end]]), seeds, least, start))
             # Neighbouring stretches overlap, and one may hold only a part of the other's copy.
             taken = np.zeros(len(words), bool)
@@ -141,11 +183,7 @@ def indexes(items: DataFrame, least_score: float) -> Iterator[ItemIndex]:
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         known = [(row["item_id"], words_of(row["text"])) for row in part.collect()]
-        seeds: dict[tuple[str, ...], list[tuple[int, int]]] = defaultdict(list)
-        for item, (_, words) in enumerate(known):
-            for place, gram in enumerate(grams(words)):
-                seeds[gram].append((item, place))
-        yield ItemIndex(known, dict(seeds), least_score)
+        yield ItemIndex(known, rare_seeds([words for _, words in known]), least_score)
 
 
 def find(docs: DataFrame, items: DataFrame, least_score: float = LEAST_SCORE) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
+
 from racemart.llm import decontamination
 from tests.llm.samples import documents, sentence
 
@@ -49,6 +52,41 @@ def test_finds_edited_copies_of_items_copied_elsewhere(spark):
     assert decontamination.drop_copies(documents(spark, texts), items(spark, ITEMS)).where("doc_id is not null").count() == 0
 
 
+def varied(words: list[str], share: float, draw: random.Random) -> list[str]:
+    """The words with a share of them replaced, left out or doubled."""
+    kept = []
+    for word in words:
+        change = draw.choice(["replace", "leave out", "double"]) if draw.random() < share else None
+        kept += {None: [word], "replace": [f"new{draw.randrange(99)}"], "leave out": [], "double": [word, word]}[change]
+    return kept
+
+
+@pytest.mark.parametrize("share", [0.1, 0.2, 0.3])
+def test_finds_what_alignment_without_seeds_finds(share):
+    """Items are made of few common phrases and some words of their own, so that most short n-grams are common."""
+    draw = random.Random(6)
+    phrases = [sentence(5000 + i, 6).split() for i in range(25)]
+    texts = [[word for _ in range(5) for word in (*draw.choice(phrases), *sentence(draw.randrange(10**6), 3).split())] for _ in range(400)]
+    index = decontamination.ItemIndex(list(enumerate(texts)), decontamination.rare_seeds(texts), decontamination.LEAST_SCORE)
+    assert sum(seed.longer for seed in index.seeds.values()) > 50
+    due = found = 0
+    for item, words in enumerate(texts):
+        document = [*sentence(item, 40).split(), *varied(words, share, draw), *sentence(-item - 2, 40).split()]
+        code = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        score, _ = decontamination.align(np.array([code[word] for word in words]), np.array([code.get(word, -1) for word in document]))
+        if score >= decontamination.LEAST_SCORE * decontamination.MATCH * len(words):
+            due += 1
+            found += item in {copy[0] for copy in index.copies(" ".join(document))}
+    assert due > 150 and found >= 0.9 * due
+
+
+def test_items_repeated_more_often_than_seeds_may_be_common():
+    words = [sentence(1, 30).split()] * 40 + [["ka", "lo", "mi"]] * 40
+    index = decontamination.ItemIndex(list(enumerate(words)), decontamination.rare_seeds(words), decontamination.LEAST_SCORE)
+    assert {copy[0] for copy in index.copies("x " + sentence(1, 30) + " y")} == set(range(40))
+    assert {copy[0] for copy in index.copies("x ka lo mi y")} == set(range(40, 80))
+
+
 def test_empty_tables(spark):
     docs = documents(spark, TEXTS[:3])
     assert decontamination.find(docs.limit(0), items(spark, ITEMS)).collect() == []
