@@ -12,7 +12,8 @@ The sweeps need only the number of pieces of each length, at most ``capacity``
 numbers, and yield a table of rules "pieces of this length with ranks from a to b
 take these sequences at this offset".  Spark ranks the pieces and joins them with
 the rules, so no row meets another in one task: ranks are counted within hashed
-groups of a length and shifted by the groups' sizes, whatever length most pieces have.
+groups of a length, as many as its pieces need, and shifted by the groups' sizes.
+Pieces as long as a sequence have one each and no rank.
 
 Defined results: a null or empty text is one piece holding the end token only;
 repeated rows are packed each; an empty table gives an empty result.
@@ -40,8 +41,8 @@ CAPACITY = 2048
 END = 0
 # Words whose ids a task remembers; beyond it, it starts anew.
 KNOWN_WORDS = 300_000
-# Groups that the pieces of one length are ranked in.
-RANK_GROUPS = 64
+# Pieces of one length that are ranked together, about.
+RANK_ROWS = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -143,22 +144,29 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int
 def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``cut`` with ``sequence_id`` and ``offset``, in as few sequences of ``capacity`` tokens as best fit finds."""
     spark = cut.sparkSession
-    cut = materialize(cut.withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int")), "pieces")
-    sizes = cut.groupBy("length", "__group").agg(F.count(F.lit(1)).alias("n")).collect()
-    counts: dict[int, int] = {}
+    cut = materialize(cut, "pieces")
+    # One row for each length, so at most as many as a sequence has tokens.
+    counts = dict(cut.where(F.col("length") < capacity).groupBy("length").count().collect())
+    groups = F.get(F.lit([max(1, -(-counts.get(length, 0) // RANK_ROWS)) for length in range(capacity)]), F.col("length").cast("int"))
+    parts = cut.where(F.col("length") < capacity).withColumn("__group", F.pmod(F.xxhash64("doc_id", "piece"), groups).cast("int"))
+    before: dict[int, int] = {}
     shifts = []
-    for length, group, n in sorted(map(tuple, sizes)):
-        shifts.append((length, group, counts.get(length, 0)))
-        counts[length] = counts.get(length, 0) + n
+    for length, group, n in sorted(map(tuple, parts.groupBy("length", "__group").count().collect())):
+        shifts.append((length, group, before.get(length, 0)))
+        before[length] = before.get(length, 0) + n
     shift = spark.createDataFrame(shifts, "length long, __group int, __shift long")
-    rules = spark.createDataFrame(best_fit(counts, capacity), "length long, __from long, __to long, __first long, offset long")
+    found = best_fit(counts, capacity)
+    rules = spark.createDataFrame(found, "length long, __from long, __to long, __first long, offset long")
     place = Window.partitionBy("length", "__group").orderBy("doc_id", "piece", "ids_crc32")
     ranked = (
-        cut.withColumn("__place", F.row_number().over(place) - 1)
+        parts.withColumn("__place", F.row_number().over(place) - 1)
         .join(F.broadcast(shift), ["length", "__group"])
         .withColumn("__rank", F.col("__shift") + F.col("__place"))
     )
     rule = (ranked["length"] == rules["length"]) & (F.col("__rank") >= F.col("__from")) & (F.col("__rank") < F.col("__to"))
     placed = ranked.join(F.broadcast(rules), rule).drop(rules["length"])
-    kept = [name for name in cut.columns if name != "__group"]
-    return placed.select(*kept, (F.col("__first") + F.col("__rank") - F.col("__from")).alias("sequence_id"), "offset")
+    placed = placed.select(*cut.columns, (F.col("__first") + F.col("__rank") - F.col("__from")).alias("sequence_id"), "offset")
+    # A piece as long as a sequence is one by itself and needs no rank.
+    taken = max((first + end - start for _, start, end, first, _ in found), default=0)
+    full = cut.where(F.col("length") == capacity).select("*", (F.monotonically_increasing_id() + taken).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    return placed.unionByName(full)

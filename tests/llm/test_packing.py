@@ -22,8 +22,9 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("capacity", [64, 2048])
-def test_pieces_and_places(spark, capacity):
+@pytest.mark.parametrize("capacity, ranked", [(64, packing.RANK_ROWS), (64, 3), (2048, packing.RANK_ROWS)])
+def test_pieces_and_places(spark, monkeypatch, capacity, ranked):
+    monkeypatch.setattr(packing, "RANK_ROWS", ranked)
     docs = documents(spark, TEXTS)
     rows = packing.pack(packing.pieces(docs, VOCABULARY, capacity), capacity).collect()
     tokenizer, want = Tokenizer.from_file(VOCABULARY), []
