@@ -222,6 +222,10 @@ def championship_lead_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return races.championship_lead_timeline(raw_tables(spark, folder))
 
 
+def title_deciders(spark: SparkSession, folder: str) -> DataFrame:
+    return races.title_deciders(raw_tables(spark, folder))
+
+
 def teammate_components(spark: SparkSession, folder: str) -> DataFrame:
     from racemart.operators.graph import teammate_components as components
 

@@ -159,6 +159,11 @@ def race_circuit_lookup(raw: RawTables) -> DataFrame:
 
 def circuits_laps(raw: RawTables) -> DataFrame:
     """Lap mart: one row per timed lap, five columns in fixed order."""
+    return conform(timed_laps(raw), CIRCUITS_LAPS)
+
+
+def timed_laps(raw: RawTables) -> DataFrame:
+    """The rows of the lap mart with their keys."""
     laps = raw.lap_times
     small = raw.within(["circuits", "races", "drivers"], DEFAULT_BROADCAST_ROWS)
     facts = filter_timed_laps(laps).select("raceId", "driverId", "time", "milliseconds")
@@ -166,8 +171,7 @@ def circuits_laps(raw: RawTables) -> DataFrame:
     facts = lookup_join(facts, race_circuit_lookup(raw), "raceId", skew_source=laps, small=small["races"])
     drivers_ = raw.drivers.select("driverId", F.col("driverRef").alias("driver"))
     facts = lookup_join(facts, drivers_, "driverId", skew_source=laps, small=small["drivers"])
-    facts = facts.withColumnRenamed("time", "time_str").withColumnRenamed("milliseconds", "time_ms")
-    return conform(facts, CIRCUITS_LAPS)
+    return facts.withColumnRenamed("time", "time_str").withColumnRenamed("milliseconds", "time_ms")
 
 
 # Reference SQL (DuckDB) for the marts over the raw tables.

@@ -125,6 +125,16 @@ def championship_lead_timeline(raw: RawTables) -> DataFrame:
         .groupBy("season", "driver", "date")
         .agg(F.sum(F.col("points").cast("decimal(18,6)")).alias("points"))
     )
+    standing = _daily_totals(scored)
+    best = standing.groupBy("season", "date").agg(F.max("total_points").alias("total_points"))
+    return standing.join(best, ["season", "date", "total_points"]).select("season", "date", "driver", "total_points")
+
+
+def _daily_totals(scored: DataFrame) -> DataFrame:
+    """``(season, date, driver, total_points)`` on every race day of the season from a driver's first row on.
+
+    ``scored`` has one row per season, driver and race day, with the points of that day.
+    """
     days = scored.groupBy("season").agg(F.collect_set("date").alias("days"))
     driver = Window.partitionBy("season", "driver").orderBy("date")
     totals = scored.select(
@@ -135,9 +145,64 @@ def championship_lead_timeline(raw: RawTables) -> DataFrame:
         F.sum("points").over(driver.rowsBetween(Window.unboundedPreceding, 0)).cast("double").alias("total_points"),
     )
     holds = F.filter("days", lambda day: (day >= F.col("date")) & (F.col("next").isNull() | (day < F.col("next"))))
-    standing = totals.join(days, "season").select("season", F.explode(holds).alias("date"), "driver", "total_points")
-    best = standing.groupBy("season", "date").agg(F.max("total_points").alias("total_points"))
-    return standing.join(best, ["season", "date", "total_points"]).select("season", "date", "driver", "total_points")
+    return totals.join(days, "season").select("season", F.explode(holds).alias("date"), "driver", "total_points")
+
+
+def title_deciders(raw: RawTables) -> DataFrame:
+    """The race day on which each season's drivers' title was decided, and by how much.
+
+    A race offers the most points that any driver takes from it.  The title is decided on
+    the first day on which the leader is ahead of every other driver by more than all later
+    races offer.  One row per season; where that never happens, as in a tie, all but the
+    season is NULL.  A driver without rivals is champion from the first day on.  Races
+    without classified results, a season or a date do not count.
+    """
+    taken = (
+        classified_results(raw, race_columns=["date"])
+        .where(F.col("season").isNotNull() & F.col("date").isNotNull())
+        .groupBy("season", "date", "raceId", "driver")
+        .agg(F.sum(F.col("points").cast("decimal(18,6)")).alias("points"))
+    )
+    # At most one row per day of the season, so a season's window stays small.
+    later = Window.partitionBy("season").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = (
+        taken.groupBy("season", "date", "raceId")
+        .agg(F.max("points").alias("offer"))
+        .groupBy("season", "date")
+        .agg(F.sum("offer").alias("offer"), F.count(F.lit(1)).alias("races"))
+        .select(
+            "season",
+            "date",
+            F.coalesce(F.sum("offer").over(later).cast("double"), F.lit(0.0)).alias("offered"),
+            F.coalesce(F.sum("races").over(later), F.lit(0)).alias("races_left"),
+        )
+    )
+    # Everyone starts the season with no points, so that late starters count as rivals from the first day.
+    started = ahead.groupBy("season").agg(F.min("date").alias("date"))
+    entered = taken.select("season", "driver").distinct().join(started, "season")
+    rows = taken.select("season", "driver", "date", "points").unionByName(entered.withColumn("points", F.lit(0).cast("decimal(18,6)")))
+    standing = _daily_totals(rows.groupBy("season", "driver", "date").agg(F.sum("points").alias("points")))
+    leaders = standing.groupBy("season", "date").agg(F.max(F.struct("total_points", "driver")).alias("leader"))
+    rivals = (
+        standing.join(leaders, ["season", "date"])
+        .groupBy("season", "date", "leader")
+        .agg(F.max(F.when(~F.col("driver").eqNullSafe(F.col("leader.driver")), F.col("total_points"))).alias("rival"))
+    )
+    total = F.col("leader.total_points")
+    decided = F.col("rival").isNull() | (total > F.col("rival") + F.col("offered"))
+    first = F.struct("date", "leader.driver", "races_left", (total - F.coalesce("rival", F.lit(0.0))).alias("lead"))
+    return (
+        rivals.join(ahead, ["season", "date"])
+        .groupBy("season")
+        .agg(F.min(F.when(decided, first)).alias("first"))
+        .select(
+            "season",
+            F.col("first.driver").alias("champion"),
+            F.col("first.date").alias("decided_on"),
+            "first.races_left",
+            "first.lead",
+        )
+    )
 
 
 # Reference SQL (DuckDB) over the raw tables.
@@ -209,3 +274,31 @@ totals AS (
 SELECT season, date, driver, total_points FROM totals
 QUALIFY total_points = max(total_points) OVER (PARTITION BY season, date)
 """
+
+TITLE_DECIDERS_SQL = """
+WITH entries AS (
+  SELECT g.year AS season, g.raceId, g.date, d.driverRef AS driver, f.points
+  FROM results f JOIN drivers d ON f.driverId = d.driverId JOIN races g ON f.raceId = g.raceId
+  JOIN constructors t ON f.constructorId = t.constructorId JOIN statuses s ON f.statusId = s.statusId
+  WHERE f.position IS NOT NULL),
+days AS (SELECT DISTINCT season, date FROM entries),
+totals AS (
+  SELECT y.season, y.date, n.driver, coalesce(sum(e.points) FILTER (WHERE e.date <= y.date), 0) AS total
+  FROM days y JOIN (SELECT DISTINCT season, driver FROM entries) n ON n.season = y.season
+  JOIN entries e ON e.season = y.season AND e.driver = n.driver
+  GROUP BY y.season, y.date, n.driver),
+taken AS (SELECT season, date, raceId, driver, sum(points) AS points FROM entries GROUP BY ALL),
+offers AS (SELECT season, date, raceId, max(points) AS offer FROM taken GROUP BY ALL),
+ahead AS (
+  SELECT y.season, y.date, count(o.raceId) AS races_left, coalesce(sum(o.offer), 0) AS offered
+  FROM days y LEFT JOIN offers o ON o.season = y.season AND o.date > y.date GROUP BY ALL),
+decided AS (
+  SELECT t.season, t.driver, t.date, a.races_left, t.total - coalesce(max(o.total), 0) AS lead
+  FROM totals t JOIN ahead a ON a.season = t.season AND a.date = t.date
+  LEFT JOIN totals o ON o.season = t.season AND o.date = t.date AND o.driver <> t.driver
+  GROUP BY t.season, t.driver, t.date, t.total, a.races_left, a.offered
+  HAVING count(o.driver) = 0 OR t.total > max(o.total) + a.offered
+  QUALIFY row_number() OVER (PARTITION BY t.season ORDER BY t.date) = 1)
+SELECT s.season, d.driver AS champion, d.date AS decided_on, d.races_left, CAST(d.lead AS DOUBLE) AS lead
+FROM (SELECT DISTINCT season FROM entries) s LEFT JOIN decided d ON d.season = s.season
+"""

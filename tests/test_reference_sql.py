@@ -57,6 +57,7 @@ PLAIN = {
     "race_coverage_report": (jobs.race_coverage_report, races.RACE_COVERAGE_REPORT_SQL),
     "teammate_head_to_head": (jobs.teammate_head_to_head, races.TEAMMATE_HEAD_TO_HEAD_SQL),
     "championship_lead_timeline": (jobs.championship_lead_timeline, races.CHAMPIONSHIP_LEAD_TIMELINE_SQL),
+    "title_deciders": (jobs.title_deciders, races.TITLE_DECIDERS_SQL),
     "form_before_race": (jobs.form_before_race, careers.FORM_BEFORE_RACE_SQL),
     "winning_streaks": (jobs.winning_streaks, careers.WINNING_STREAKS_SQL),
     "points_cube": (jobs.points_cube, summaries.POINTS_CUBE_SQL),
