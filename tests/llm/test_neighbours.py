@@ -46,3 +46,36 @@ def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (2, [0.0, 1.0], 0)], SCHEMA)
     assert [(r["query_id"], r["vec_id"]) for r in neighbours.nearest(few, few.where("vec_id = 2")).collect()] == [(2, 1)]
     assert neighbours.nearest(few.limit(0), few.limit(0)).collect() == []
+
+
+def test_a_crowd_of_equal_vectors_and_an_outlier(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 50)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    draw = np.random.default_rng(5)
+    rows = [(i, [1.0, 2.0, 3.0, 4.0]) for i in range(150)]
+    rows += [(200 + i, [float(x) for x in v]) for i, v in enumerate(draw.standard_normal((150, 4)))] + [(900, [-90.0, 70.0, -80.0, 60.0])]
+    df = spark.createDataFrame([(*row, 1) for row in rows], SCHEMA)
+    got: dict[int, list[int]] = {}
+    for row in sorted(neighbours.nearest(df, df, 3).collect(), key=lambda row: row["rank"]):
+        got.setdefault(row["query_id"], []).append(row["vec_id"])
+    assert [got[q] for q in (0, 2, 149)] == [[1, 2, 3], [0, 1, 3], [0, 1, 2]]
+    assert set(got) == {i for i, _ in rows} and all(len(near) == 3 for near in got.values())
+    want = full_search([(i, list(np.float32(v))) for i, v in rows], 3)
+    assert sum(len({j for j, _ in want[q]} & set(near)) for q, near in got.items()) >= 0.9 * 3 * len(rows)
+
+
+def test_near_neighbours_need_few_cells():
+    draw = np.random.default_rng(9)
+    crossing = lambda distance: np.mean([len(neighbours.likely_cells(draw.standard_normal(10) / 8, 64, 1.0, distance)) for _ in range(200)])
+    assert neighbours.likely_cells(np.array([0.5, -0.5, 0.1]), 64, 1.0, 0.0).tolist() == [0b101]
+    assert crossing(0.2) < 16 < crossing(0.6) < 300 < crossing(1.3) <= 1024
+    # Vectors at a fixed distance in random directions lie in the chosen cells as often as asked.
+    planes = np.linalg.qr(draw.standard_normal((64, 6)))[0].T
+    inside = 0
+    for _ in range(400):
+        query, other = (v / np.linalg.norm(v) for v in draw.standard_normal((2, 64)))
+        other = other - (other @ query) * query
+        near = query * 0.875 + other / np.linalg.norm(other) * np.sqrt(1 - 0.875**2)  # half a unit away
+        code = int("".join("1" if side > 0 else "0" for side in planes @ near), 2)
+        inside += code in neighbours.likely_cells(planes @ query, 64, 1.0, 0.5)
+    assert inside >= 0.95 * 400
