@@ -1,7 +1,7 @@
 """Follow races live: order, laps down and gaps, renewed for a race whenever laps of it arrive.
 
-The stream keeps each race's laps as state under the race's key, so copies and any order of
-arrival give the same result, and a race without news costs nothing.  Every micro-batch
+The stream keeps the laps as state, those of a few races with neighbouring ids together, so
+copies and any order of arrival give the same result, and races far from any news cost nothing.  Every micro-batch
 writes the new order of its races into its own partition of the target table with dynamic
 overwrite; a batch replayed after a stop replaces its own rows.  ``current_order`` reads the
 latest order of every race.
@@ -9,10 +9,12 @@ latest order of every race.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,37 +25,55 @@ from racemart.plans.storage import create_table
 from racemart.streaming.marts import BATCH_COLUMN, MAX_FILES_PER_TRIGGER
 
 LAPS = "raceId BIGINT, driverId BIGINT, lap INT, position INT, time STRING, milliseconds INT"
-HELD = ["driverId", "lap", "position", "ms"]
-STATE = "driverId array<bigint>, lap array<int>, position array<int>, ms array<bigint>"
+# Races with neighbouring ids whose laps are kept together: few enough to renew for news of one.
+RACES_TOGETHER = 32
+# Columns of the laps kept as state; missing values are stored as ``MISSING``, which sorts last.
+HELD = ["raceId", "driverId", "lap", "position", "ms"]
+MISSING = 2**63 - 1
+STATE = "laps binary"
+TOTALS = "raceId BIGINT, driverId BIGINT, laps INT, position BIGINT, elapsed_ms BIGINT"
 ORDER = "raceId BIGINT, driverId BIGINT, place INT, laps INT, laps_down INT, elapsed_ms BIGINT, gap_ms BIGINT"
 
 
-def race_order(laps: pd.DataFrame) -> pd.DataFrame:
-    """One race's order from its distinct laps (driverId, lap, position, ms; ms may be missing).
+def _renew(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add laps to the state; return each driver's last lap, position on it and elapsed time in races with news."""
+    parts = [np.stack([part[name].to_numpy() for name in HELD]) for part in arrived]
+    news = np.unique(np.concatenate([part[0] for part in parts]))
+    if state.exists:
+        parts.append(np.frombuffer(zlib.decompress(state.get[0]), np.int64).reshape(len(HELD), -1))
+    laps = np.concatenate(parts, axis=1)
+    laps = laps[:, np.lexsort(laps[::-1])]
+    copies = (laps[:3, 1:] == laps[:3, :-1]).all(axis=0)
+    laps = laps[:, np.append(True, ~copies)]
+    state.update((zlib.compress(laps.tobytes(), 1),))
+    race, driver, lap, position, ms = laps[:, np.isin(laps[0], news)]
+    first = np.flatnonzero(np.append(True, (race[1:] != race[:-1]) | (driver[1:] != driver[:-1])))
+    last = np.append(first[1:], len(driver)) - 1
+    timed = ms != MISSING
+    complete = np.add.reduceat(timed.astype(np.int64), first) == lap[last]
+    elapsed = np.where(complete, np.add.reduceat(np.where(timed, ms, 0), first), MISSING)
+    yield pd.DataFrame(
+        {"raceId": race[first], "driverId": driver[first], "laps": lap[last], "position": position[last], "elapsed_ms": elapsed}
+    )
+
+
+def race_order(totals: DataFrame) -> DataFrame:
+    """The order of whole races from what ``_renew`` returns of them.
 
     Drivers are placed by laps, then by position on their last lap; equal ones share a place.
     The elapsed time is missing if an earlier lap is, or is untimed; so is a lapped driver's gap.
     """
-    drivers = laps.sort_values("lap").groupby("driverId")
-    order = drivers.agg(laps=("lap", "last"), timed=("ms", "count"), elapsed_ms=("ms", "sum"))
-    order["position"] = drivers["position"].last()
-    order["elapsed_ms"] = order["elapsed_ms"].astype("Int64").where(order["timed"] == order["laps"])
-    order = order.sort_values(["laps", "position"], ascending=[False, True]).reset_index()
-    first_equal = ~order.duplicated(["laps", "position"])
-    order["place"] = (pd.Series(range(1, len(order) + 1)).where(first_equal)).ffill().astype(int)
-    order["laps_down"] = order["laps"].max() - order["laps"]
-    leader = order.loc[order["place"] == 1, "elapsed_ms"].min()
-    order["gap_ms"] = (order["elapsed_ms"] - leader).where(order["laps_down"] == 0)
-    return order
-
-
-def _renew(key: tuple[int], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known = pd.DataFrame(dict(zip(HELD, state.get if state.exists else ([],) * len(HELD))))
-    laps = pd.concat([part[HELD] for part in (known, *arrived)], ignore_index=True)
-    laps["ms"] = laps["ms"].astype("Int64")
-    laps = laps.astype({"driverId": "int64", "lap": "int64", "position": "int64"}).sort_values(HELD).drop_duplicates(["driverId", "lap"])
-    state.update(tuple([None if pd.isna(value) else int(value) for value in laps[name]] for name in HELD))
-    yield race_order(laps).assign(raceId=key[0])[[field.split()[0] for field in ORDER.split(", ")]]
+    race = Window.partitionBy("raceId")
+    placed = totals.select(
+        "raceId",
+        "driverId",
+        F.rank().over(race.orderBy(F.desc("laps"), "position")).alias("place"),
+        "laps",
+        (F.max("laps").over(race) - F.col("laps")).alias("laps_down"),
+        F.nullif("elapsed_ms", F.lit(MISSING)).alias("elapsed_ms"),
+    )
+    leader = F.min(F.when(F.col("place") == 1, F.col("elapsed_ms"))).over(race)
+    return placed.withColumn("gap_ms", F.when(F.col("laps_down") == 0, F.col("elapsed_ms") - leader))
 
 
 def live_race_order(spark: SparkSession, folder: str, table: str, checkpoint: str) -> StreamingQuery:
@@ -67,14 +87,18 @@ def live_race_order(spark: SparkSession, folder: str, table: str, checkpoint: st
         create_table(spark, table, schema, partitioned_by=[BATCH_COLUMN])
     arriving = spark.readStream.schema(LAPS).option("maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER)).parquet(folder)
     ms = F.coalesce(F.col("milliseconds").cast("long"), lap_time_text_ms(F.col("time")))
-    laps = arriving.where((F.col("lap") >= 1) & F.col("driverId").isNotNull()).select("raceId", "driverId", "lap", "position", ms.alias("ms"))
-    orders = laps.groupBy("raceId").applyInPandasWithState(_renew, ORDER, STATE, "update", GroupStateTimeout.NoTimeout)
+    known = arriving.where((F.col("lap") >= 1) & F.col("raceId").isNotNull() & F.col("driverId").isNotNull())
+    laps = known.withColumn("ms", ms).select(
+        F.floor(F.col("raceId") / RACES_TOGETHER).alias("races"),
+        *[F.coalesce(F.col(name).cast("long"), F.lit(MISSING)).alias(name) for name in HELD],
+    )
+    totals = laps.groupBy("races").applyInPandasWithState(_renew, TOTALS, STATE, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.insertInto(table, overwrite=True)
+        race_order(batch).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.insertInto(table, overwrite=True)
 
     return (
-        orders.writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import duckdb
+import pandas as pd
 
 from racemart import jobs
 from racemart.streaming import live
@@ -13,6 +14,32 @@ from tests.conftest import assert_same_bag
 from tests.test_streaming import arrive_in_waves, move_into
 
 
+def test_only_races_with_news_are_renewed(spark, scratch):
+    folder = os.path.join(scratch, "live-" + uuid.uuid4().hex[:6])
+    table = "live_" + uuid.uuid4().hex[:6]
+    # Made-up laps of races whose ids are neighbours; news comes of one of them.
+    for wave in ([(race, 1, 1, 1, None, 60_000) for race in range(1, 9)], [(3, 1, 2, 1, None, 61_000)]):
+        spark.createDataFrame(wave, live.LAPS).write.mode("append").parquet(f"{folder}/landing")
+        live.live_race_order(spark, f"{folder}/landing", table, f"{folder}/checkpoint").awaitTermination()
+    assert spark.table(table).count() == 9
+    found = {row.raceId: (row.laps, row.elapsed_ms) for row in live.current_order(spark, table).collect()}
+    assert found == {race: (2, 121_000) if race == 3 else (1, 60_000) for race in range(1, 9)}
+
+
+def test_neighbouring_races_share_one_state():
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.get, self.exists = value, True
+
+    state = State()
+    laps = [(race, 7, lap, 1, 60_000) for race in (1, 2) for lap in (1, 2)]
+    found = [pd.concat(live._renew((0,), iter([pd.DataFrame(rows, columns=live.HELD)]), state)) for rows in (laps, laps[:1])]
+    assert [list(order["raceId"]) for order in found] == [[1, 2], [1]]
+    assert [list(order["elapsed_ms"]) for order in found] == [[120_000, 120_000], [120_000]]
+
+
 def test_order_follows_arriving_laps(spark, data_dir, scratch):
     folder = os.path.join(scratch, "live-" + uuid.uuid4().hex[:6])
     landing, checkpoint = os.path.join(folder, "landing"), os.path.join(folder, "checkpoint")
