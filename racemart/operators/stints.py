@@ -16,10 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from racemart.session import shuffle_partitions
+
 # What a further stretch must save, in squared seconds.
 STINT_COST = 10.0
 # Table cells, races times laps, that one step of the dynamic program may hold.
 STEP_CELLS = 2_000_000
+# Laps that one task should gather at most.
+LAPS_PER_TASK = 2_000_000
 
 STINTS = "raceId BIGINT, driverId BIGINT, stint INT, first_lap INT, last_lap INT, laps INT, mean_ms DOUBLE"
 
@@ -30,10 +34,11 @@ def stint_segmentation(lap_times: DataFrame, penalty: float = STINT_COST) -> Dat
     Copies of a lap count once; untimed laps are passed over, so a stretch may span them.
     Races and drivers may be unknown.  Stints count from 1 in order of lap.
     """
+    tasks = max(shuffle_partitions(lap_times.sparkSession), -(-lap_times.count() // LAPS_PER_TASK))
     timed = (
         lap_times.where(F.col("milliseconds").isNotNull())
         .select("raceId", "driverId", "lap", "milliseconds")
-        .repartition("raceId", "driverId")
+        .repartition(tasks, "raceId", "driverId")
         .dropDuplicates(["raceId", "driverId", "lap"])
     )
     races = timed.groupBy("raceId", "driverId").agg(F.sort_array(F.collect_list(F.struct("lap", "milliseconds"))).alias("laps"))

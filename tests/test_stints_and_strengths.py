@@ -78,6 +78,14 @@ def test_no_laps_no_stints(spark):
     assert stints.stint_segmentation(spark.createDataFrame([], LAPS)).count() == 0
 
 
+def test_tasks_follow_the_number_of_laps(spark, monkeypatch):
+    monkeypatch.setattr(stints, "LAPS_PER_TASK", 50)
+    rows = [(race, 1, lap, 1, None, 60_000) for race in range(100) for lap in range(1, 11)]
+    found = stints.stint_segmentation(spark.createDataFrame(rows, LAPS))
+    assert found.rdd.getNumPartitions() == 20
+    assert found.count() == 100
+
+
 def check_optimal(places, found):
     """At the maximum, every strength equals (1 + races) / (1 + sum of 1/t)."""
     races = defaultdict(list)
