@@ -14,12 +14,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racemart.operators.joins import DEFAULT_BROADCAST_ROWS, fits, lookup_join
+from racemart.operators.joins import fits
 from racemart.session import discard, materialize
 
 # Earlier results that a round may mix, and rounds made at most.
 MEMORY = 10
 MAX_ROUNDS = 500
+# Values are only broadcast up to this many rows: every round sends them through the driver again.
+BROADCAST_ROWS = 20_000
+
+
+def join_values(rows: DataFrame, values: DataFrame, key: str, small: bool) -> DataFrame:
+    """``rows`` with the value of their key; values that are not ``small`` are shuffled, never broadcast."""
+    return rows.join(F.broadcast(values) if small else values.hint("merge"), key)
 
 
 def _mixed(weights: list[float], start: float) -> Column:
@@ -57,14 +64,14 @@ def fixed_point(
     """
     empty = F.array().cast("array<double>")
     state = materialize(keys.select(key, empty.alias("results"), empty.alias("changes")), "rounds")
-    small = fits(state, DEFAULT_BROADCAST_ROWS)
+    small = fits(state, BROADCAST_ROWS)
     weights: list[float] = []
     for _ in range(MAX_ROUNDS):
         begun = state.withColumn("value", _mixed(weights, start))
         remembered = min(len(weights) + 1, MEMORY)
         append = lambda column, value: F.slice(F.concat(column, F.array(value)), -remembered, remembered)
         following = materialize(
-            lookup_join(begun, step(begun.select(key, "value"), small), key, small=small).select(
+            join_values(begun, step(begun.select(key, "value"), small), key, small).select(
                 key,
                 append("results", F.col("result")).alias("results"),
                 append("changes", F.col("result") - F.col("value")).alias("changes"),

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racemart.operators.iteration import fixed_point
+from racemart.operators.iteration import fixed_point, join_values
 from racemart.operators.joins import lookup_join
 from racemart.schemas import INT, LONG, check_columns
 from racemart.session import discard, materialize
@@ -45,7 +45,7 @@ def strengths(places: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
     def improve(logs: DataFrame, small: bool) -> DataFrame:
         return (
-            lookup_join(placed, logs, "driverId", small=small)
+            join_values(placed, logs, "driverId", small)
             .withColumn("share", 1 / F.sum(F.exp("value")).over(worse_or_equal))
             .withColumn("shares", F.sum("share").over(better_or_equal))
             .groupBy("driverId")

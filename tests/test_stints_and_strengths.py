@@ -9,9 +9,10 @@ import uuid
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from racemart import jobs
-from racemart.operators import stints
+from racemart.operators import iteration, stints
 from racemart.operators.strengths import race_places, split_seasons, strengths
 from racemart.plans import storage
 from racemart.plans.sprints import sprint_strengths
@@ -86,6 +87,20 @@ def test_tasks_follow_the_number_of_laps(spark, monkeypatch):
     assert found.count() == 100
 
 
+def test_many_values_are_not_broadcast_in_rounds(spark):
+    keys, told = spark.range(iteration.BROADCAST_ROWS + 1), []
+
+    def step(values, small):
+        told.append(small)
+        return values.select("id", F.lit(2.0).alias("result"))
+
+    found = iteration.fixed_point(keys, "id", step, 0.0, 1e-9)
+    assert not any(told)
+    assert found.agg(F.count("id"), F.min("value"), F.max("value")).first() == (keys.count(), 2.0, 2.0)
+    joined = iteration.join_values(keys, keys, "id", small=False)
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def check_optimal(places, found):
     """At the maximum, every strength equals (1 + races) / (1 + sum of 1/t)."""
     races = defaultdict(list)
