@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racemart.operators.iteration import fixed_point
+from racemart.operators.iteration import fixed_point, join_values
 from racemart.operators.joins import lookup_join
 from racemart.session import discard, materialize
 
@@ -64,10 +64,10 @@ def driver_influence(results: DataFrame, races: DataFrame, drivers: DataFrame) -
     votes = materialize(entries.groupBy("driverId").agg(F.sum("given").alias("given"), F.sum("received").alias("votes")), "votes")
 
     def pass_on(values: DataFrame, small: bool) -> DataFrame:
-        shares = lookup_join(values, votes, "driverId", small=small)
+        shares = join_values(values, votes, "driverId", small)
         shares = shares.select("driverId", F.when(F.col("given") > 0, F.col("value") / F.col("given")).otherwise(0.0).alias("share"))
         return (
-            lookup_join(entries.select("raceId", "driverId", "finish"), shares, "driverId", small=small)
+            join_values(entries.select("raceId", "driverId", "finish"), shares, "driverId", small)
             .select("driverId", F.sum("share").over(behind).alias("gained"))
             .groupBy("driverId")
             .agg((1 + PASSED_ON * F.coalesce(F.sum("gained"), F.lit(0.0))).alias("result"))
