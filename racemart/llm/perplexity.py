@@ -3,14 +3,15 @@
 Tokens are the words of a text, A-Z in lower case, then one end of text.
 
 * Every word of the training texts is counted.
-* Exchange clustering sorts the ``CORE`` most frequent words into classes: each in turn moves
-  to the class where the model finds the text likeliest, until none gains by moving.
-* Further frequent words, the ``FREQUENT`` in all that every task can hold, join the class that
-  fits between their neighbours' classes most often.
-* All other words, seen or not, have the class of most frequent words with the same ending.
+* The ``FREQUENT`` most frequent words, which every task can hold, are units of their own.  All
+  other words form units by their ending, so that any word's unit, seen or not, can be told
+  without a lookup elsewhere.
+* Exchange clustering sorts all units into classes: each moves to the class where the model
+  finds the training texts likeliest.  It starts with the ``CORE`` most frequent words, one
+  after another, and goes on with all units, half of them at a time, in rounds over the counts
+  of neighbouring units.
 
-So any word's class can be told without a lookup elsewhere, and only counts of rarer words
-have to be joined.  Counts are made over all training texts; the table of words grows with them.
+Counts are made over all training texts; the table of words grows with them.
 
 Class transitions are smoothed by the classes' own shares.  Within a class every seen word
 gives up ``DISCOUNT`` of its count to words never seen, which count as one.
@@ -37,6 +38,8 @@ from racemart.session import discard, materialize
 CLASSES = 64
 CORE, FREQUENT = 1_024, 65_536
 MAX_ROUNDS = 20
+# Rounds over all units end when two of them, one for each half, raise the log-likelihood by less than this share.
+LEAST_GAIN = 1e-3
 DISCOUNT = 0.5
 # Weight of the classes' own shares against the counts of transitions from a class.
 SMOOTHING = 1.0
@@ -81,17 +84,42 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_codes(docs: DataFrame, codes: Callable[[list[bytes]], np.ndarray], size: int) -> DataFrame:
-    """``(code, n)``: how often each number below ``size`` is among the codes that a function gives for runs of tokens."""
+def count_neighbours(docs: DataFrame, units: Callable[[list[bytes]], np.ndarray], size: int) -> DataFrame:
+    """``(unit, other, n)``: how often units stand next to each other, rows of one ``unit`` in a row.
+
+    ``other`` is the number of the unit after it, or that of the unit before it plus ``size``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
         for _, found, _ in tokens(batches):
-            counts += np.bincount(codes(found), minlength=size)
+            of = units(found)
+            codes, n = np.unique(before(of, 0) * size + of, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+
+    pairs = docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    first, second = F.expr(f"cast(code div {size} as int)"), F.expr(f"cast(code % {size} as int)")
+    sides = F.array(
+        F.struct(first.alias("unit"), second.alias("other"), "n"), F.struct(second.alias("unit"), (first + size).alias("other"), "n")
+    )
+    return pairs.select(F.inline(sides)).repartition("unit").sortWithinPartitions("unit")
+
+
+def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+    return [column.to_numpy() for column in batch.columns]
+
+
+def count_steps(contexts: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
+    """How often each class follows each other one, if units have the classes ``of``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(classes**2, np.int64)
+        for unit, other, n in map(columns, batches):
+            np.add.at(counts, of[unit] * classes + of[other], n)
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["code", "n"])
 
-    return docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
+    after = contexts.where(F.col("other") < len(of))
+    return matrix(after.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n")), classes, classes)
 
 
 def matrix(counts: DataFrame, rows: int, columns: int) -> np.ndarray:
@@ -107,11 +135,38 @@ def before(values: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate(([end], values[:-1]))
 
 
+def n_log_n(n: np.ndarray) -> np.ndarray:
+    return n * np.log(np.maximum(n, 1))
+
+
+def likelihood(joint: np.ndarray) -> float:
+    """Of the training texts' classes and words, but for a part that no move changes."""
+    return n_log_n(joint).sum() - n_log_n(joint.sum(axis=1)).sum() - n_log_n(joint.sum(axis=0)).sum()
+
+
+def put(joint: np.ndarray, held: int, after: np.ndarray, prior: np.ndarray, alone: float) -> None:
+    """Count a word's pairs in the class ``held``: those with words after and before it, and with itself."""
+    joint[held] += after
+    joint[:, held] += prior
+    joint[held, held] += alone
+
+
+def gains(joint: np.ndarray, after: np.ndarray, prior: np.ndarray, alone: float) -> np.ndarray:
+    """What a word whose pairs ``joint`` lacks would add to the likelihood in each class."""
+    # The neighbours' own classes count these pairs wherever the word goes.
+    rows, columns = joint.sum(axis=1) + prior, joint.sum(axis=0) + after
+    own, log = np.diag(joint), n_log_n
+    right, left = np.flatnonzero(after), np.flatnonzero(prior)
+    gain = (log(joint[:, right] + after[right]) - log(joint[:, right])).sum(axis=1)
+    gain += (log(joint[left] + prior[left, None]) - log(joint[left])).sum(axis=0)
+    gain += log(own + after + prior + alone) + log(own) - log(own + after) - log(own + prior)
+    return gain - (log(rows + after.sum() + alone) - log(rows) + log(columns + prior.sum() + alone) - log(columns))
+
+
 def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Classes of words by their pair counts; the first and last word stay alone in the first and last class.
 
-    Words of equal standing are spread over the classes by rank.  A move's gain is the
-    change in ``sum n(c,d) log n(c,d) - sum n(c) log n(c) - sum n(d) log n(d)``.
+    Words of equal standing are spread over the classes by rank.
     """
     words = len(pairs)
     of = np.arange(words) % (classes - 2) + 1
@@ -119,7 +174,6 @@ def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     member = np.zeros((words, classes))
     member[np.arange(words), of] = 1
     joint = member.T @ pairs @ member
-    log = lambda n: n * np.log(np.maximum(n, 1))
     for _ in range(MAX_ROUNDS):
         moved = 0
         for word in range(1, words - 1):
@@ -129,47 +183,97 @@ def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
             old = of[word]
             after[old] -= alone
             prior[old] -= alone
-            joint[old] -= after
-            joint[:, old] -= prior
-            joint[old, old] -= alone
-            # The neighbours' own classes count these pairs wherever the word goes.
-            rows, columns = joint.sum(axis=1) + prior, joint.sum(axis=0) + after
-            own = np.diag(joint)
-            gain = (log(joint + after) - log(joint)).sum(axis=1) + (log(joint + prior[:, None]) - log(joint)).sum(axis=0)
-            gain += log(own + after + prior + alone) + log(own) - log(own + after) - log(own + prior)
-            gain -= log(rows + after.sum() + alone) - log(rows) + log(columns + prior.sum() + alone) - log(columns)
+            put(joint, old, -after, -prior, -alone)
+            gain = gains(joint, after, prior, alone)
             gain[[0, -1]] = -np.inf
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-6:
                 new = old
             moved += new != old
             of[word] = new
-            joint[new] += after
-            joint[:, new] += prior
-            joint[new, new] += alone
+            put(joint, new, after, prior, alone)
         if not moved:
             break
     return of
 
 
+def better_classes(contexts: DataFrame, of: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """``(unit, class)`` of the units that gain by moving while all others stay; the end of text never does."""
+    size, classes = len(of), len(joint)
+    # Where a unit's pairs are counted: by the class after it, by the class before it, and with itself.
+    side, places = np.concatenate((of, of + classes)), 2 * classes + 1
+
+    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit, other, n in map(columns, batches):
+            place = np.where(other % size == unit, places - 1, side[other])
+            codes, at = np.unique(unit.astype(np.int64) * places + place, return_inverse=True)
+            arrays = [codes // places, codes % places, np.bincount(at, n).astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, (pa.int32(), pa.int32(), pa.int64()))], ["unit", "place", "n"])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            unit, beside = batch.column("unit").to_numpy(), batch.column("beside")
+            row = np.repeat(np.arange(len(unit)), np.diff(beside.offsets.to_numpy()))
+            place, n = (field.to_numpy() for field in beside.flatten().flatten())
+            counts = np.bincount(row * places + place, n, len(unit) * places).reshape(-1, places)
+            held = of[unit]
+            for i, (after, prior, twice) in enumerate(zip(counts[:, :classes], counts[:, classes:-1], counts[:, -1])):
+                rest, old = joint.copy(), held[i]
+                put(rest, old, -after, -prior, -twice / 2)
+                gain = gains(rest, after, prior, twice / 2)
+                gain[0] = -np.inf
+                new = int(np.argmax(gain))
+                if gain[new] > gain[old] + 1e-6:
+                    held[i] = new
+            moved = held != of[unit]
+            yield pa.RecordBatch.from_arrays([pa.array(unit[moved]), pa.array(held[moved], pa.int32())], ["unit", "class"])
+
+    found = contexts.where("unit > 0").mapInArrow(by_class, "unit int, place int, n long")
+    return found.groupBy("unit").agg(F.collect_list(F.struct("place", "n")).alias("beside")).mapInArrow(best, "unit int, class int")
+
+
+def exchange_all(contexts: DataFrame, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all units, beginning with ``of``, and how often each class follows each other one.
+
+    Units of one half move at the same time, the even and the odd ones in turn.  Should that
+    make the texts less likely, as moves can spoil each other, the half stays as it was.
+    """
+    joint = count_steps(contexts, of, CLASSES)
+    reached = [likelihood(joint)]
+    for turn in range(MAX_ROUNDS):
+        moved = of.copy()
+        for unit, held in better_classes(contexts.where(F.col("unit") % 2 == turn % 2), of, joint).collect():
+            moved[unit] = held
+        steps = count_steps(contexts, moved, CLASSES)
+        if likelihood(steps) > reached[-1]:
+            of, joint = moved, steps
+        reached.append(likelihood(joint))
+        if turn and reached[-1] - reached[-3] <= LEAST_GAIN * abs(reached[-1]):
+            break
+    return of, joint
+
+
 @dataclass(frozen=True)
 class WordClasses:
     """A class for every word: of frequent ones by name, of all others by ending."""
 
     ids: dict[bytes, int]
-    classes: np.ndarray
+    # The units of endings follow those of words; the empty ending is one of them.
     endings: dict[bytes, int]
+    classes: np.ndarray
 
     def ids_of(self, found: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.ids.get, found, repeat(-1)), np.int64, len(found))
 
-    def of(self, found: list[bytes], ids: np.ndarray) -> np.ndarray:
-        result = self.classes[ids]
+    def units(self, found: list[bytes], ids: np.ndarray) -> np.ndarray:
+        result = ids.copy()
         for at in np.flatnonzero(ids < 0).tolist():
-            word = found[at]
-            result[at] = next(self.endings[part] for part in _endings(word) if part in self.endings)
+            result[at] = next(self.endings[part] for part in _endings(found[at]) if part in self.endings)
         return result
 
+    def of(self, found: list[bytes], ids: np.ndarray) -> np.ndarray:
+        return self.classes[self.units(found, ids)]
+
 
 def _endings(word: bytes) -> Iterator[bytes]:
     """The endings of a word, longest first; the last is empty."""
@@ -188,40 +292,32 @@ def _by_ending(words: list[bytes], classes: np.ndarray) -> dict[bytes, int]:
     return result
 
 
-def word_classes(docs: DataFrame, words: list[bytes], core: int) -> WordClasses:
-    """Classes learnt from all texts for ``words``, the end of text first, then by descending frequency."""
+def word_classes(docs: DataFrame, words: list[bytes], core: int) -> tuple[WordClasses, np.ndarray]:
+    """Classes learnt from all texts, and how often each follows each other one.
+
+    ``words`` are those with a unit of their own, the end of text first, then by descending frequency.
+    """
     ids = {word: i for i, word in enumerate(words)}
-    core = min(core, len(words))
-
-    def core_pairs(found: list[bytes]) -> np.ndarray:
-        known = np.minimum(np.fromiter(map(ids.get, found, repeat(core)), np.int64, len(found)), core)
-        return before(known, 0) * (core + 1) + known
-
-    # All other words are one, alone in a class of its own for the time being.
-    pairs = matrix(count_codes(docs, core_pairs, (core + 1) ** 2), core + 1, core + 1)
-    of = exchange(pairs, CLASSES + 1)
-    member = np.eye(CLASSES + 1)[of]
-    joint = np.log(member.T @ pairs @ member + 1)
-    totals = np.log(pairs.sum(axis=0) @ member + 1)
-    # For the classes on both sides of a word, the class in between that makes them likeliest.
-    between = joint[:, None, 1:CLASSES] + joint.T[None, :, 1:CLASSES] - 2 * totals[1:CLASSES]
-    fitting = between.argmax(axis=2) + 1
-
-    def votes(found: list[bytes]) -> np.ndarray:
-        known = np.fromiter(map(ids.get, found, repeat(-1)), np.int64, len(found))
-        held = of[np.where((known < 0) | (known > core), core, known)]
-        voting = np.flatnonzero(known >= core)
-        return known[voting] * CLASSES + fitting[before(held, 0)[voting], held[np.minimum(voting + 1, len(held) - 1)]]
-
-    classes = np.ones(len(words), np.int64)
-    classes[:core] = of[:core]
-    if len(words) > core:
-        voted = count_codes(docs, votes, len(words) * CLASSES)
-        word, held = (F.col("code") / CLASSES).cast("long"), F.col("code") % CLASSES
-        chosen = voted.groupBy(word.alias("id")).agg(F.max_by(held, F.struct("n", -held)).alias("class"))
-        for i, held in chosen.collect():
-            classes[i] = held
-    return WordClasses(ids, classes, _by_ending(words, classes))
+    parts = sorted({b""}.union(*(_endings(word) for word in words[1:])))
+    endings = {part: len(words) + i for i, part in enumerate(parts)}
+    size, core = len(words) + len(parts), min(core, len(words))
+    named = WordClasses(ids, endings, np.arange(size))
+    contexts = materialize(count_neighbours(docs, lambda found: named.units(found, named.ids_of(found)), size), "contexts")
+
+    # At first all units outside the core are one, alone in a class of its own.
+    first = exchange(count_steps(contexts, np.minimum(np.arange(size), core), core + 1), CLASSES + 1)[:core]
+    likely = _by_ending(words[:core], first)
+    start = [next(likely[part] for part in _endings(word) if part in likely) for word in [*words[core:], *parts]]
+    of, joint = exchange_all(contexts, np.concatenate((first, start)).astype(np.int64))
+
+    # Endings that only words of their own units have were not moved; they serve words never seen.
+    moved = {row["unit"] for row in contexts.where(F.col("unit") >= len(words)).select("unit").distinct().collect()}
+    likely = _by_ending(words, of[: len(words)])
+    for part, unit in endings.items():
+        if unit not in moved:
+            of[unit] = likely[part]
+    discard(contexts)
+    return WordClasses(ids, endings, of), joint
 
 
 @dataclass(frozen=True)
@@ -248,13 +344,7 @@ def train(docs: DataFrame) -> Model:
     top = words.orderBy(F.desc(is_end), F.desc("n"), "word").limit(FREQUENT).collect()
     known = [bytes(row["word"]) for row in top] or [END]
     counts = np.array([row["n"] for row in top] or [0])
-    classes = word_classes(docs, known, CORE)
-
-    def steps(found: list[bytes]) -> np.ndarray:
-        held = classes.of(found, classes.ids_of(found))
-        return before(held, 0) * CLASSES + held
-
-    joint = matrix(count_codes(docs, steps, CLASSES**2), CLASSES, CLASSES)
+    classes, joint = word_classes(docs, known, CORE)
     sizes = joint.sum(axis=0)
     shares = (sizes + 1) / (n_tokens + CLASSES)
     transitions = np.log10((joint + SMOOTHING * shares) / (joint.sum(axis=1, keepdims=True) + SMOOTHING))
@@ -278,9 +368,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     """
     classes, counts, transitions = model.classes, model.counts, model.transitions
     total = model.n_tokens + model.n_words + 1
+    named_classes = classes.classes[: len(counts)]
     sizes = np.maximum(model.sizes, 1)
     unseen = np.log10(np.where(model.distinct > 0, DISCOUNT * model.distinct / sizes, 1.0))
-    of_frequent = np.where(counts > 0, np.log10(np.maximum(counts - DISCOUNT, DISCOUNT) / sizes[classes.classes]), unseen[classes.classes])
+    of_frequent = np.where(counts > 0, np.log10(np.maximum(counts - DISCOUNT, DISCOUNT) / sizes[named_classes]), unseen[named_classes])
     base_of_frequent = np.log10((counts + 1) / total)
     known_frequent = counts > 0
 

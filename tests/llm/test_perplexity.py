@@ -90,6 +90,42 @@ def test_exchange_stops_where_no_single_move_gains():
             assert likelihood(np.where(np.arange(14) == word, other, of)) <= likelihood(of) + 1e-5
 
 
+def test_rare_words_join_the_class_of_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(perplexity, "CLASSES", 5)
+    monkeypatch.setattr(perplexity, "CORE", 12)
+    monkeypatch.setattr(perplexity, "FREQUENT", 22)
+    # Made-up sentences; the rare nouns end like the verbs.
+    texts = [f"the n{i % 10}a v{i // 10 % 10}b" for i in range(400)] + [f"the rare{i}b v{i % 10}b" for i in range(40)]
+    classes = perplexity.train(documents(spark, texts)).classes
+    of = lambda words: set(classes.of(words, classes.ids_of(words)).tolist())
+    nouns, verbs = ([f"{kind[0]}{i}{kind[1]}".encode() for i in range(10)] for kind in ("na", "vb"))
+    assert not of(nouns) & of(verbs)
+    assert of([f"rare{i}b".encode() for i in range(40)]) <= of(nouns)
+
+
+def test_units_move_where_the_texts_are_likeliest(spark):
+    draw = np.random.default_rng(3)
+    texts = [draw.integers(1, 12, 9) for _ in range(40)]
+    docs = documents(spark, [" ".join(map(str, text)) for text in texts]).where("doc_id is not null").distinct()
+    units = lambda found: np.array([0 if word == perplexity.END else int(word) for word in found])
+    contexts = perplexity.count_neighbours(docs, units, 12).cache()
+    of = np.concatenate(([0], draw.integers(1, 5, 11)))
+
+    def steps(of):
+        counts = np.zeros((5, 5))
+        for text in texts:
+            np.add.at(counts, (of[[0, *text]], of[[*text, 0]]), 1)
+        return counts
+
+    assert (perplexity.count_steps(contexts, of, 5) == steps(of)).all()
+    expected = {}
+    for unit in range(1, 12):
+        reached = [perplexity.likelihood(steps(np.where(np.arange(12) == unit, held, of))) for held in range(1, 5)]
+        if max(reached) > reached[of[unit] - 1] + 1e-6:
+            expected[unit] = int(np.argmax(reached)) + 1
+    assert expected and dict(map(tuple, perplexity.better_classes(contexts, of, steps(of)).collect())) == expected
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     none, some = spark.createDataFrame([], DOCUMENT), documents(spark, ["a b"])
     model = perplexity.train(none)
