@@ -46,6 +46,10 @@ SMOOTHING = 1.0
 # Distinct words that a task counts before it hands them on.
 COUNTED_WORDS = 200_000
 ENDING_BYTES = 3
+# Neighbour counts that one stored row holds, if no single unit has more.
+PACKED_COUNTS = 50_000
+# Units whose counts by class are held at a time.
+COUNTED_UNITS = 100
 # No word holds white space, so this token is none.
 END = b"\n"
 
@@ -53,6 +57,7 @@ _FOUND = (
     "whole boolean, row long, doc_id long, n_tokens long, n_known long, base_score double, score double, "
     "word binary, times long, class int"
 )
+_PACKED, _KINDS = "half int, unit binary, other binary, n binary", (np.int32, np.int32, np.int64)
 
 
 def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes], np.ndarray]]:
@@ -85,9 +90,10 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_neighbours(docs: DataFrame, units: Callable[[list[bytes]], np.ndarray], size: int) -> DataFrame:
-    """``(unit, other, n)``: how often units stand next to each other, rows of one ``unit`` in a row.
+    """``(half, unit, other, n)``: how often units stand next to each other, as arrays in binary form.
 
     ``other`` is the number of the unit after it, or that of the unit before it plus ``size``.
+    All counts of a unit are in one row, in a row with other units of the same ``half``: even or odd.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,11 +107,35 @@ def count_neighbours(docs: DataFrame, units: Callable[[list[bytes]], np.ndarray]
     sides = F.array(
         F.struct(first.alias("unit"), second.alias("other"), "n"), F.struct(second.alias("unit"), (first + size).alias("other"), "n")
     )
-    return pairs.select(F.inline(sides)).repartition("unit").sortWithinPartitions("unit")
+    return pairs.select(F.inline(sides)).repartition("unit").sortWithinPartitions("unit").mapInArrow(pack, _PACKED)
 
 
-def columns(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [column.to_numpy() for column in batch.columns]
+def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts sorted by unit as arrays of ``PACKED_COUNTS`` or more, each unit's in one."""
+    held: list[np.ndarray] = [np.zeros(0, kind) for kind in _KINDS]
+
+    def packed(counts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for half in (0, 1):
+            chosen = counts[0] % 2 == half
+            if chosen.any():
+                arrays = [pa.array([values[chosen].tobytes()], pa.binary()) for values in counts]
+                yield pa.RecordBatch.from_arrays([pa.array([half], pa.int32()), *arrays], ["half", "unit", "other", "n"])
+
+    for batch in batches:
+        held = [np.concatenate((values, column.to_numpy())) for values, column in zip(held, batch.columns)]
+        # More counts of the last unit may follow.
+        end = int(np.searchsorted(held[0], held[0][-1])) if len(held[0]) else 0
+        if end >= PACKED_COUNTS:
+            yield from packed([values[:end] for values in held])
+            held = [values[end:] for values in held]
+    yield from packed(held)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The arrays ``unit``, ``other`` and ``n`` of each row that ``pack`` made."""
+    for batch in batches:
+        for row in zip(*(batch.column(name) for name in ("unit", "other", "n"))):
+            yield [np.frombuffer(value.as_buffer(), kind) for value, kind in zip(row, _KINDS)]
 
 
 def count_steps(contexts: DataFrame, of: np.ndarray, classes: int) -> np.ndarray:
@@ -113,13 +143,13 @@ def count_steps(contexts: DataFrame, of: np.ndarray, classes: int) -> np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(classes**2, np.int64)
-        for unit, other, n in map(columns, batches):
-            np.add.at(counts, of[unit] * classes + of[other], n)
+        for unit, other, n in unpacked(batches):
+            after = other < len(of)
+            np.add.at(counts, of[unit[after]] * classes + of[other[after]], n[after])
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["code", "n"])
 
-    after = contexts.where(F.col("other") < len(of))
-    return matrix(after.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n")), classes, classes)
+    return matrix(contexts.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n")), classes, classes)
 
 
 def matrix(counts: DataFrame, rows: int, columns: int) -> np.ndarray:
@@ -203,33 +233,58 @@ def better_classes(contexts: DataFrame, of: np.ndarray, joint: np.ndarray) -> Da
     # Where a unit's pairs are counted: by the class after it, by the class before it, and with itself.
     side, places = np.concatenate((of, of + classes)), 2 * classes + 1
 
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit, other, n in map(columns, batches):
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit, other, n in unpacked(batches):
+            units, row = np.unique(unit, return_inverse=True)
             place = np.where(other % size == unit, places - 1, side[other])
-            codes, at = np.unique(unit.astype(np.int64) * places + place, return_inverse=True)
-            arrays = [codes // places, codes % places, np.bincount(at, n).astype(np.int64)]
-            yield pa.RecordBatch.from_arrays([pa.array(a, t) for a, t in zip(arrays, (pa.int32(), pa.int32(), pa.int64()))], ["unit", "place", "n"])
+            held = of[units]
+            for first in range(0, len(units), COUNTED_UNITS):
+                some = held[first : first + COUNTED_UNITS]
+                start, end = np.searchsorted(row, (first, first + COUNTED_UNITS))
+                counts = np.bincount((row[start:end] - first) * places + place[start:end], n[start:end], len(some) * places)
+                counts = counts.reshape(-1, places)
+                some[:] = best_classes(joint, some, counts[:, :classes], counts[:, classes:-1], counts[:, -1] / 2)
+            held[units == 0] = of[0]
+            moved = held != of[units]
+            yield pa.RecordBatch.from_arrays([pa.array(units[moved]), pa.array(held[moved], pa.int32())], ["unit", "class"])
+
+    return contexts.mapInArrow(best, "unit int, class int")
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            unit, beside = batch.column("unit").to_numpy(), batch.column("beside")
-            row = np.repeat(np.arange(len(unit)), np.diff(beside.offsets.to_numpy()))
-            place, n = (field.to_numpy() for field in beside.flatten().flatten())
-            counts = np.bincount(row * places + place, n, len(unit) * places).reshape(-1, places)
-            held = of[unit]
-            for i, (after, prior, twice) in enumerate(zip(counts[:, :classes], counts[:, classes:-1], counts[:, -1])):
-                rest, old = joint.copy(), held[i]
-                put(rest, old, -after, -prior, -twice / 2)
-                gain = gains(rest, after, prior, twice / 2)
-                gain[0] = -np.inf
-                new = int(np.argmax(gain))
-                if gain[new] > gain[old] + 1e-6:
-                    held[i] = new
-            moved = held != of[unit]
-            yield pa.RecordBatch.from_arrays([pa.array(unit[moved]), pa.array(held[moved], pa.int32())], ["unit", "class"])
-
-    found = contexts.where("unit > 0").mapInArrow(by_class, "unit int, place int, n long")
-    return found.groupBy("unit").agg(F.collect_list(F.struct("place", "n")).alias("beside")).mapInArrow(best, "unit int, class int")
+
+def best_classes(joint: np.ndarray, old: np.ndarray, after: np.ndarray, prior: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """The class where each unit, now in ``old``, adds most to the likelihood; the first class takes none.
+
+    A row of ``after``, ``prior`` and ``alone`` holds a unit's pairs, as ``gains`` takes them for one.
+    """
+    log, each = n_log_n, np.arange(len(old))
+
+    def beside(joint: np.ndarray, pairs: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """What the pairs on one side add in each class, but for the unit's own pairs in ``joint``."""
+        unit, place = np.nonzero(pairs)
+        n, own = pairs[unit, place], place == old[unit]
+        rest = joint[place]
+        rest[own] -= others[unit[own]]
+        rest[np.arange(len(unit)), old[unit]] -= n + np.where(own, alone[unit], 0)
+        found, starts = np.unique(unit, return_index=True)
+        result = np.zeros(pairs.shape)
+        if len(found):
+            result[found] = np.add.reduceat(log(rest + n[:, None]) - log(rest), starts)
+        return result
+
+    def without(totals: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        rest = np.tile(totals, (len(old), 1))
+        rest[each, old] -= counted
+        return rest
+
+    following, leading, twice = after.sum(axis=1) + alone, prior.sum(axis=1) + alone, alone[:, None]
+    own = without(np.diag(joint), after[each, old] + prior[each, old] + alone)
+    rows, columns = without(joint.sum(axis=1), following), without(joint.sum(axis=0), leading)
+    gain = beside(joint.T, after, prior) + beside(joint, prior, after)
+    gain += log(own + after + prior + twice) + log(own) - log(own + after) - log(own + prior)
+    gain -= log(rows + following[:, None]) - log(rows) + log(columns + leading[:, None]) - log(columns)
+    gain[:, 0] = -np.inf
+    new = gain.argmax(axis=1)
+    return np.where(gain[each, new] > gain[each, old] + 1e-6, new, old)
 
 
 def exchange_all(contexts: DataFrame, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,7 +297,7 @@ def exchange_all(contexts: DataFrame, of: np.ndarray) -> tuple[np.ndarray, np.nd
     reached = [likelihood(joint)]
     for turn in range(MAX_ROUNDS):
         moved = of.copy()
-        for unit, held in better_classes(contexts.where(F.col("unit") % 2 == turn % 2), of, joint).collect():
+        for unit, held in better_classes(contexts.where(F.col("half") == turn % 2), of, joint).collect():
             moved[unit] = held
         steps = count_steps(contexts, moved, CLASSES)
         if likelihood(steps) > reached[-1]:
@@ -266,9 +321,10 @@ class WordClasses:
         return np.fromiter(map(self.ids.get, found, repeat(-1)), np.int64, len(found))
 
     def units(self, found: list[bytes], ids: np.ndarray) -> np.ndarray:
-        result = ids.copy()
-        for at in np.flatnonzero(ids < 0).tolist():
-            result[at] = next(self.endings[part] for part in _endings(found[at]) if part in self.endings)
+        result, rare = ids.copy(), np.flatnonzero(ids < 0)
+        ends = [found[at][-ENDING_BYTES:] for at in rare.tolist()]
+        units = {end: next(self.endings[part] for part in _endings(end) if part in self.endings) for end in set(ends)}
+        result[rare] = [units[end] for end in ends]
         return result
 
     def of(self, found: list[bytes], ids: np.ndarray) -> np.ndarray:
@@ -310,8 +366,12 @@ def word_classes(docs: DataFrame, words: list[bytes], core: int) -> tuple[WordCl
     start = [next(likely[part] for part in _endings(word) if part in likely) for word in [*words[core:], *parts]]
     of, joint = exchange_all(contexts, np.concatenate((first, start)).astype(np.int64))
 
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit, _, _ in unpacked(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(unit[unit >= len(words)]))], ["unit"])
+
     # Endings that only words of their own units have were not moved; they serve words never seen.
-    moved = {row["unit"] for row in contexts.where(F.col("unit") >= len(words)).select("unit").distinct().collect()}
+    moved = {row["unit"] for row in contexts.mapInArrow(shared, "unit int").collect()}
     likely = _by_ending(words, of[: len(words)])
     for part, unit in endings.items():
         if unit not in moved:

@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from racemart.llm import perplexity
@@ -126,6 +127,35 @@ def test_units_move_where_the_texts_are_likeliest(spark):
     assert expected and dict(map(tuple, perplexity.better_classes(contexts, of, steps(of)).collect())) == expected
 
 
+def test_units_move_together_as_each_would_alone():
+    draw = np.random.default_rng(4)
+    of = np.concatenate(([0], draw.integers(1, 6, 39)))
+    pairs = draw.poisson(draw.gamma(0.2, 3.0, (40, 40))).astype(float)
+    member = np.eye(6)[of]
+    joint, alone = member.T @ pairs @ member, np.diag(pairs)
+    after, prior = pairs @ member - alone[:, None] * member, pairs.T @ member - alone[:, None] * member
+    expected = []
+    for unit, old in enumerate(of):
+        rest = joint.copy()
+        perplexity.put(rest, old, -after[unit], -prior[unit], -alone[unit])
+        gain = perplexity.gains(rest, after[unit], prior[unit], alone[unit])
+        gain[0] = -np.inf
+        expected.append(int(np.argmax(gain)))
+    assert perplexity.best_classes(joint, of, after, prior, alone).tolist() == expected
+
+
+def test_counts_of_a_unit_are_stored_in_one_row(monkeypatch):
+    monkeypatch.setattr(perplexity, "PACKED_COUNTS", 7)
+    unit = np.repeat(np.arange(9, dtype=np.int32), [3, 1, 20, 2, 2, 9, 1, 1, 5])
+    other, n = np.arange(len(unit), dtype=np.int32), np.arange(len(unit)) + 2**40
+    sent = pa.RecordBatch.from_arrays([pa.array(unit), pa.array(other), pa.array(n)], ["unit", "other", "n"])
+    stored = list(perplexity.pack(sent.slice(at, 4) for at in range(0, len(unit), 4)))
+    rows = list(perplexity.unpacked(iter(stored)))
+    assert len(rows) > 4 and all(len(set((units % 2).tolist())) == 1 for units, _, _ in rows)
+    assert sum(len(set(units.tolist())) for units, _, _ in rows) == 9
+    assert sorted(zip(*(np.concatenate(arrays).tolist() for arrays in zip(*rows)))) == list(zip(unit.tolist(), other.tolist(), n.tolist()))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     none, some = spark.createDataFrame([], DOCUMENT), documents(spark, ["a b"])
     model = perplexity.train(none)
